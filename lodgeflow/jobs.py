@@ -13,9 +13,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeflow.plans import analyses, approx, audits, layers, marts, raw, star
-from lodgeflow.schemas import CENSUS_COUNT_COLUMNS, CENSUS_KEY, CENSUS_MEDIAN_COLUMNS
+from lodgeflow.plans import analyses, approx, audits, layers, loads, marts, raw, refresh, star
+from lodgeflow.schemas import CENSUS_COUNT_COLUMNS, CENSUS_KEY, CENSUS_MEDIAN_COLUMNS, LISTING_COLUMNS
 from lodgeflow.sources import tables
+from lodgeflow.streaming import ingest, live
 
 
 class Warehouse:
@@ -417,3 +418,51 @@ def approx_distinct_hosts_by_area_month(spark: SparkSession, folder: str) -> Dat
 def approx_median_price_by_area_month(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_median_price_by_area_month(Warehouse(spark, folder).silver)
 
+
+
+# ---------------------------------------------------------------- streams and refreshes
+
+
+def scrape_source(folder: str) -> str:
+    """The stream source for a folder: its listing_scrapes dataset as a file glob."""
+    return f"{folder.rstrip('/')}/{tables.SCRAPES}*.parquet"
+
+
+def stream_ingest_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the scrape lines as a file stream into a fresh raw table; returns that table."""
+    work = tables.new_work_dir(spark, "stream-ingest")
+    ingest.run_ingest(spark, scrape_source(folder), f"{work}/raw_listings", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/raw_listings").select(*LISTING_COLUMNS, *ingest.LINE_EXTRA)
+
+
+def stream_listing_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing history kept current from the ingest stream, one micro-batch at a time."""
+    work = tables.new_work_dir(spark, "stream-history")
+    return live.run_history_stream(spark, scrape_source(folder), work).select(*star.HISTORY_COLUMNS)
+
+
+def stream_neighbourhood_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrected neighbourhood mart kept current from the ingest stream."""
+    w = Warehouse(spark, folder)
+    work = tables.new_work_dir(spark, "stream-mart")
+    return live.run_neighbourhood_mart_stream(spark, scrape_source(folder), w.suburbs, w.area_codes, work)
+
+
+def stream_active_listings_by_area_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Live kept, active and distinct listing counts per neighbourhood and month."""
+    work = tables.new_work_dir(spark, "stream-counts")
+    return live.run_active_counts_stream(spark, scrape_source(folder), work).select(
+        "listing_neighbourhood", "month", "total_rows", "active_rows", "listings"
+    )
+
+
+def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply drops one at a time, refreshing only touched months of the corrected mart."""
+    w = Warehouse(spark, folder)
+    work = tables.new_work_dir(spark, "mart-refresh")
+    return refresh.apply_drops_one_by_one(spark, w.lines, w.suburbs, w.area_codes, work)
+
+
+def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild every warehouse layer into a fresh folder; one row per table with its row count."""
+    return loads.refresh_warehouse(spark, Warehouse(spark, folder), tables.new_work_dir(spark, "warehouse"))

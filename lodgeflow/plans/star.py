@@ -105,7 +105,9 @@ def dim_listing_latest(silver_corrected_dated: DataFrame) -> DataFrame:
     return df.select(*SILVER_LISTING_COLUMNS, "scraped_date")
 
 
-HOST_ORDER = [F.col("updated_at").desc(), F.col("listing_id").asc()]
+def host_order() -> list:
+    """Newest scrape first; ties go to the smallest listing id in binary order."""
+    return [F.col("updated_at").desc(), F.col("listing_id").asc()]
 
 
 def dim_host_latest(bronze: DataFrame, suburbs: DataFrame, area_codes: DataFrame) -> DataFrame:
@@ -113,7 +115,7 @@ def dim_host_latest(bronze: DataFrame, suburbs: DataFrame, area_codes: DataFrame
     rows = bronze.select(
         "host_id", "host_name", "host_since", "host_is_superhost", "host_neighbourhood", "listing_id", "scraped_date", "updated_at"
     )
-    latest = latest_per_key(rows, ["host_id"], HOST_ORDER)
+    latest = latest_per_key(rows, ["host_id"], host_order())
     cleaned = clean_hosts_resolved(latest, suburbs, area_codes)
     return cleaned.select(
         "host_id", "host_name", "host_since", "host_is_superhost", "lga_code", "host_neighbourhood", "listing_id", "scraped_date"
@@ -126,7 +128,7 @@ def host_month_latest(bronze: DataFrame, suburbs: DataFrame, area_codes: DataFra
         "host_id", "host_name", "host_since", "host_is_superhost", "host_neighbourhood", "listing_id", "updated_at",
         month_start("updated_at").alias("month"),
     )
-    latest = latest_per_key(rows, ["host_id", "month"], HOST_ORDER)
+    latest = latest_per_key(rows, ["host_id", "month"], host_order())
     cleaned = clean_hosts_resolved(latest, suburbs, area_codes)
     return cleaned.select(
         "host_id", "month", "host_name", "host_since", "host_is_superhost", "lga_code", "host_neighbourhood"
