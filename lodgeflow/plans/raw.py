@@ -44,8 +44,9 @@ def kept_listings(lines: DataFrame, order: Sequence[str] = FILE_ORDER, extra: Se
     The first line in `order` wins (drops in binary file-name order, then line
     number). A null or missing-value key fails the query.
     """
-    staged = require_keys(stage_listing_lines(lines, extra=extra))
-    return first_arrivals(staged, LISTING_KEY, list(order))
+    carried = tuple(dict.fromkeys([*extra, *order]))
+    staged = require_keys(stage_listing_lines(lines, extra=carried))
+    return first_arrivals(staged, LISTING_KEY, list(order)).select(*LISTING_COLUMNS, *extra)
 
 
 def first_load_violations(lines: DataFrame, drop: str = FIRST_DROP) -> DataFrame:
