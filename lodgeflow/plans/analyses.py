@@ -31,7 +31,7 @@ CORRELATED = (
 def area_revenue_ranks(mart: DataFrame, corrected: bool = False, since: str = SINCE_LABEL) -> DataFrame:
     """Total revenue per neighbourhood since a month, ranked from both ends.
 
-    As written, months compare as MM/YYYY text (so '01/2021' < '04/2020' is
+    Under the legacy rules, months compare as MM/YYYY text (so '01/2021' < '04/2020' is
     dropped) and a null total ranks first descending. Corrected: months
     compare as dates and a null total ranks last both ways.
     """
@@ -82,7 +82,7 @@ def census_correlations(mart: DataFrame, area_wide: DataFrame, which=CORRELATED)
 def top_areas_by_revenue_per_listing(mart: DataFrame, k: int = 5, nulls_first: bool = True) -> DataFrame:
     """The k neighbourhoods with most revenue per active listing over all months.
 
-    As written, a null ratio ranks above every number; ties break by name.
+    Under the legacy rules, a null ratio ranks above every number; ties break by name.
     """
     g = mart.groupBy("listing_neighbourhood").agg(
         F.sum("total_estimated_revenue").cast(RESULT).alias("total_revenue"),
@@ -128,7 +128,7 @@ UNKNOWN = "Unknown"
 def host_concentration(silver: DataFrame) -> DataFrame:
     """Hosts with more than one listing, by whether their listings sit in one area.
 
-    As written, listings are counted per area code (a null code is a group), so
+    Under the legacy rules, listings are counted per area code (a null code is a group), so
     a listing seen under two codes counts twice, and a host with no code at all
     is 'Distributed'.
     """
@@ -202,7 +202,7 @@ def _coverage(per_host: DataFrame, area_wide: DataFrame) -> DataFrame:
 
 
 def mortgage_coverage(silver: DataFrame, area_wide: DataFrame, since: str = SINCE_LABEL) -> DataFrame:
-    """Area with the highest share of once-observed listings whose revenue covers a year of mortgage (as written)."""
+    """Area with the highest share of once-observed listings whose revenue covers a year of mortgage (legacy rules)."""
     rows = silver.filter(F.col("date") >= F.lit(since))
     g = rows.groupBy("host_id", "listing_id", "listing_neighbourhood", "lga_code").agg(
         F.count(F.lit(1)).alias("_rows"),

@@ -1,8 +1,8 @@
 """Bronze and silver layers: surrogate ids, typed and cleaned listing and host rows.
 
-Two rule sets exist where the original warehouse's SQL differs from what its
-names promise. The default reproduces the original results; `corrected=True`
-applies the fixed rule (noted on each function).
+Two rule sets exist where the legacy report definitions differ from what their
+names promise. The default keeps the legacy results; `corrected=True` applies
+the rule the names promise (noted on each function).
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def bronze_listings(kept: DataFrame) -> DataFrame:
 def bronze_suburbs(suburbs: DataFrame, corrected: bool = False) -> DataFrame:
     """The suburb map numbered by suburb name, then area name (binary order, nulls last).
 
-    As written, ids are padded with the digit 1 and cut to five characters, so
+    Under the legacy rules, ids are padded with the digit 1 and cut to five characters, so
     they collide; corrected ids are padded with zeros and unique.
     """
     # The suburb map is a bounded reference table, so one ordered window is cheap.
@@ -69,7 +69,7 @@ def _scores(corrected: bool) -> list:
         return [text_to_money(c, c).alias(c) for c in REVIEW_SCORE_COLUMNS]
     zero = F.lit(0)
     out = [text_to_money(c, c, missing_as=zero).alias(c) for c in REVIEW_SCORE_COLUMNS[:-1]]
-    # As written, the value score is 0 when missing, else the communication score.
+    # Under the legacy rules, the value score is 0 when missing, else the communication score.
     own = F.col("review_scores_value")
     value = (
         F.when(own == F.lit(MISSING), zero.cast("decimal(10,2)"))
@@ -84,7 +84,7 @@ def silver_listings(bronze: DataFrame, area_codes: DataFrame, corrected: bool =
     """Typed, lower-cased listing observations with the area code of their neighbourhood.
 
     The area code matches the neighbourhood name ignoring case, without
-    trimming. As written, every matching code repeats the row and missing
+    trimming. Under the legacy rules, every matching code repeats the row and missing
     review scores read 0, with the value score taken from the communication
     score. Corrected: one (smallest) code per name, each score from its own
     column, and missing scores stay null.
@@ -130,7 +130,7 @@ def _neighbourhood_label(resolved: F.Column) -> F.Column:
 def silver_hosts(bronze: DataFrame, suburbs: DataFrame, area_codes: DataFrame) -> DataFrame:
     """One host row per kept listing row, with the host's neighbourhood resolved to an area.
 
-    As written: a suburb listed in several areas repeats the row once per
+    Under the legacy rules, a suburb listed in several areas repeats the row once per
     listing, and so does an area name under several codes.
     """
     sub = suburbs_by_name(suburbs)

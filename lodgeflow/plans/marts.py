@@ -1,6 +1,6 @@
 """Monthly marts: activity, price, host and revenue measures by neighbourhood, type and host area.
 
-The original marts join each listing row to every row of its host, so counts
+The legacy mart definitions join each listing row to every row of its host, so counts
 and sums repeat once per host observation. Materialising that fan-out costs
 the sum over hosts of (observations)^2 rows. Here it is reproduced with
 weights instead: each listing row carries w = its host's row count and s = its
@@ -130,13 +130,13 @@ def _with_previous(m: DataFrame, part: Sequence[str], order, null_keys_blank: Se
     )
 
 
-# ---------------------------------------------------------------- as written
+# ---------------------------------------------------------------- legacy rules
 
 
 def listing_neighbourhood_mart(silver: DataFrame, silver_hosts: DataFrame) -> DataFrame:
     """Monthly measures per listing neighbourhood, area code and MM/YYYY month.
 
-    Reproduces the original: host fan-out weights, previous month in text order
+    Legacy rules: host fan-out weights, previous month in text order
     of MM/YYYY, and whole-number percent changes that are 0 without a usable
     previous value.
     """
@@ -155,7 +155,7 @@ def listing_neighbourhood_mart(silver: DataFrame, silver_hosts: DataFrame) -> Da
 
 
 def property_type_mart(silver: DataFrame, silver_hosts: DataFrame) -> DataFrame:
-    """Monthly measures per property type, room type and capacity (as written).
+    """Monthly measures per property type, room type and capacity (legacy rules).
 
     A group with a null key gets null previous values, and no percent change
     or active count is output.
@@ -167,9 +167,9 @@ def property_type_mart(silver: DataFrame, silver_hosts: DataFrame) -> DataFrame:
 
 
 def host_neighbourhood_mart(silver_hosts: DataFrame, fact: DataFrame) -> DataFrame:
-    """Monthly distinct hosts and summed nightly prices per host neighbourhood (as written).
+    """Monthly distinct hosts and summed nightly prices per host neighbourhood (legacy rules).
 
-    The original joins every host row to every fact row of the host. Here the
+    The legacy definition joins every host row to every fact row of the host. Here the
     host rows are counted per (host, neighbourhood, code) and fact prices summed
     per (host, month) first, so the join meets two aggregated tables and the
     product c·Σprice equals the fanned-out sum.

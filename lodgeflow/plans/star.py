@@ -61,7 +61,7 @@ def dim_area_long(wide: DataFrame, corrected: bool = False) -> DataFrame:
 def type_dimension(bronze: DataFrame, column: str, id_name: str, corrected: bool = False) -> DataFrame:
     """Dense ids over the distinct values of a type column, in binary order.
 
-    As written, ids are given to each distinct spelling before lower-casing,
+    Under the legacy rules, ids are given to each distinct spelling before lower-casing,
     so 'House' and 'house' get two ids with the same lower-cased label.
     Corrected: one id per lower-cased value.
     """
@@ -143,7 +143,7 @@ FACT_COLUMNS = ("listing_id", "date", "host_id", "accommodates", "price", "lga_c
 def fact_listing(silver: DataFrame, property_dim: DataFrame, room_dim: DataFrame) -> DataFrame:
     """Distinct monthly listing facts with type ids.
 
-    As written, a type with case variants matches several dimension rows and
+    Under the legacy rules, a type with case variants matches several dimension rows and
     yields one fact row per id; rows equal in all eight columns collapse.
     """
     p = bounded_broadcast(property_dim.withColumnRenamed("property_type", "_pt"))

@@ -1,4 +1,4 @@
-"""A six-row case worked out by hand, under the original and the corrected rules."""
+"""A six-row case worked out by hand, under the legacy and the corrected rules."""
 
 from decimal import Decimal
 
@@ -35,7 +35,7 @@ def _by_key(df, *keys):
     return {tuple(r[k] for k in keys): r for r in df.collect()}
 
 
-def test_neighbourhood_mart_as_written(spark, folder):
+def test_neighbourhood_mart_legacy(spark, folder):
     m = _by_key(jobs.mart_listing_neighbourhood(spark, folder), "listing_neighbourhood", "month_year")
     assert set(m) == {("randwick", "01/2021"), ("randwick", "11/2020"), ("randwick", "12/2020"), ("waverley", "12/2020")}
     r = m[("randwick", "01/2021")]
