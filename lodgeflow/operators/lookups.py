@@ -16,13 +16,28 @@ from lodgeflow.functions.text import match_key
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """`df` marked for broadcast if it holds at most `max_rows` rows, else unchanged.
-
-    The check reads at most `max_rows + 1` rows of the (already small) table.
+# Results of size checks, per checked DataFrame object, so a table that feeds
+# several lookups in one plan is counted once.
+_CHECKED: dict[int, tuple[DataFrame, bool]] = {}
+
+
+def within_rows(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True if `df` holds at most `max_rows` rows; reads at most `max_rows + 1` rows."""
+    hit = _CHECKED.get(id(df))
+    if hit is not None and hit[0] is df:
+        return hit[1]
+    small = df.limit(max_rows + 1).count() <= max_rows
+    if len(_CHECKED) > 512:
+        _CHECKED.clear()
+    _CHECKED[id(df)] = (df, small)
+    return small
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, basis: DataFrame | None = None) -> DataFrame:
+    """`df` marked for broadcast if it (or `basis`, a table it has no more rows than)
+    holds at most `max_rows` rows; otherwise `df` unchanged, for a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if within_rows(basis if basis is not None else df, max_rows) else df
 
 
 def area_codes_by_name(area_codes: DataFrame, one_per_name: bool = False) -> DataFrame:
@@ -35,7 +50,7 @@ def area_codes_by_name(area_codes: DataFrame, one_per_name: bool = False) -> Dat
     t = t.filter(F.col("name_key").isNotNull())
     if one_per_name:
         t = t.groupBy("name_key").agg(F.min("lga_code").alias("lga_code"))
-    return bounded_broadcast(t)
+    return bounded_broadcast(t, basis=area_codes)
 
 
 def suburbs_by_name(suburbs: DataFrame, one_per_suburb: bool = False) -> DataFrame:
@@ -49,7 +64,7 @@ def suburbs_by_name(suburbs: DataFrame, one_per_suburb: bool = False) -> DataFra
     t = t.filter(F.col("suburb_key").isNotNull())
     if one_per_suburb:
         t = t.groupBy("suburb_key").agg(F.min("suburb_lga_name").alias("suburb_lga_name"))
-    return bounded_broadcast(t)
+    return bounded_broadcast(t, basis=suburbs)
 
 
 def attach_area_code(df: DataFrame, name_col: str, codes: DataFrame, out: str = "lga_code") -> DataFrame:

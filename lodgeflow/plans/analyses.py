@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from lodgeflow.functions.dates import label_to_month
 from lodgeflow.functions.numbers import RESULT, exact_ratio
 from lodgeflow.functions.stats import pearson
-from lodgeflow.operators.lookups import bounded_broadcast
 from lodgeflow.schemas import ACTIVE
 
 SINCE_LABEL = "04/2020"
@@ -68,7 +67,7 @@ def census_correlations(mart: DataFrame, area_wide: DataFrame, which=CORRELATED)
 
     Each pair set skips nulls on either side. One row, or none for an empty mart.
     """
-    medians = bounded_broadcast(area_wide.select("lga_name", *[c for _, c in which]))
+    medians = area_wide.select("lga_name", *[c for _, c in which])
     pairs = mart.select("listing_neighbourhood", "total_estimated_revenue").join(
         medians, mart["listing_neighbourhood"] == medians["lga_name"], "left"
     )
@@ -179,7 +178,7 @@ def host_portfolio(silver: DataFrame) -> DataFrame:
 
 def _coverage(per_host: DataFrame, area_wide: DataFrame) -> DataFrame:
     """per_host: (listing_neighbourhood, lga_code, revenue) -> the best covered area."""
-    mortgage = bounded_broadcast(area_wide.select(F.col("lga_code").alias("_code"), "median_mortgage_repay_monthly"))
+    mortgage = area_wide.select(F.col("lga_code").alias("_code"), "median_mortgage_repay_monthly")
     j = per_host.join(mortgage, per_host["lga_code"] == mortgage["_code"], "left")
     covered = F.when(
         F.col("revenue") >= F.col("median_mortgage_repay_monthly").cast("decimal(20,0)") * 12, 1

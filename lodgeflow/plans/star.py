@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lodgeflow.functions.dates import month_start
 from lodgeflow.functions.text import code_suffix
-from lodgeflow.operators.lookups import area_codes_by_name, attach_area_code, bounded_broadcast
+from lodgeflow.operators.lookups import area_codes_by_name, attach_area_code
 from lodgeflow.plans.layers import SILVER_LISTING_COLUMNS, clean_hosts_resolved
 from lodgeflow.plans.raw import long_fields
 from lodgeflow.schemas import CENSUS_AVERAGE_COLUMNS, CENSUS_COUNT_COLUMNS, CENSUS_KEY, CENSUS_MEDIAN_COLUMNS, LISTING_COLUMNS
@@ -38,11 +38,9 @@ def dim_area_wide(counts_raw: DataFrame, medians: DataFrame, area_codes: DataFra
         )
     else:
         med = medians
-    names = bounded_broadcast(
-        area_codes.select(F.col("lga_code").alias("_code"), F.lower("lga_name").alias("lga_name"))
-    )
+    names = area_codes.select(F.col("lga_code").alias("_code"), F.lower("lga_name").alias("lga_name"))
     base = counts_raw.withColumn("lga_code", code_suffix(CENSUS_KEY))
-    base = base.join(bounded_broadcast(med), CENSUS_KEY, "left")
+    base = base.join(med, CENSUS_KEY, "left")
     base = base.join(names, base["lga_code"] == names["_code"], "left")
     value_type = "decimal(12,2)" if corrected else "int"
     return base.select(
@@ -146,8 +144,10 @@ def fact_listing(silver: DataFrame, property_dim: DataFrame, room_dim: DataFrame
     Under the legacy rules, a type with case variants matches several dimension rows and
     yields one fact row per id; rows equal in all eight columns collapse.
     """
-    p = bounded_broadcast(property_dim.withColumnRenamed("property_type", "_pt"))
-    r = bounded_broadcast(room_dim.withColumnRenamed("room_type", "_rt"))
+    # Type dimensions hold one row per distinct type; adaptive execution
+    # broadcasts them from their measured size.
+    p = property_dim.withColumnRenamed("property_type", "_pt")
+    r = room_dim.withColumnRenamed("room_type", "_rt")
     out = silver.join(p, silver["property_type"] == p["_pt"], "left")
     out = out.join(r, out["room_type"] == r["_rt"], "left")
     return out.select(*FACT_COLUMNS).distinct()
@@ -155,8 +155,8 @@ def fact_listing(silver: DataFrame, property_dim: DataFrame, room_dim: DataFrame
 
 def fact_listing_corrected(month_latest: DataFrame, property_dim: DataFrame, room_dim: DataFrame) -> DataFrame:
     """One fact per listing and month (its newest scrape), one id per lower-cased type."""
-    p = bounded_broadcast(property_dim.withColumnRenamed("property_type", "_pt"))
-    r = bounded_broadcast(room_dim.withColumnRenamed("room_type", "_rt"))
+    p = property_dim.withColumnRenamed("property_type", "_pt")
+    r = room_dim.withColumnRenamed("room_type", "_rt")
     out = month_latest.join(p, F.lower(month_latest["property_type"]) == p["_pt"], "left")
     out = out.join(r, F.lower(out["room_type"]) == r["_rt"], "left")
     return out.select(*FACT_COLUMNS)
