@@ -423,7 +423,7 @@ def approx_median_price_by_area_month(spark: SparkSession, folder: str) -> DataF
 # ---------------------------------------------------------------- streams and refreshes
 
 
-def scrape_source(folder: str) -> str:
+def _scrape_source(folder: str) -> str:
     """The stream source for a folder: its listing_scrapes dataset as a file glob."""
     return f"{folder.rstrip('/')}/{tables.SCRAPES}*.parquet"
 
@@ -431,27 +431,27 @@ def scrape_source(folder: str) -> str:
 def stream_ingest_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the scrape lines as a file stream into a fresh raw table; returns that table."""
     work = tables.new_work_dir(spark, "stream-ingest")
-    ingest.run_ingest(spark, scrape_source(folder), f"{work}/raw_listings", f"{work}/checkpoint")
+    ingest.run_ingest(spark, _scrape_source(folder), f"{work}/raw_listings", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/raw_listings").select(*LISTING_COLUMNS, *ingest.LINE_EXTRA)
 
 
 def stream_listing_history(spark: SparkSession, folder: str) -> DataFrame:
     """Listing history kept current from the ingest stream, one micro-batch at a time."""
     work = tables.new_work_dir(spark, "stream-history")
-    return live.run_history_stream(spark, scrape_source(folder), work).select(*star.HISTORY_COLUMNS)
+    return live.run_history_stream(spark, _scrape_source(folder), work).select(*star.HISTORY_COLUMNS)
 
 
 def stream_neighbourhood_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Corrected neighbourhood mart kept current from the ingest stream."""
     w = Warehouse(spark, folder)
     work = tables.new_work_dir(spark, "stream-mart")
-    return live.run_neighbourhood_mart_stream(spark, scrape_source(folder), w.suburbs, w.area_codes, work)
+    return live.run_neighbourhood_mart_stream(spark, _scrape_source(folder), w.suburbs, w.area_codes, work)
 
 
 def stream_active_listings_by_area_month(spark: SparkSession, folder: str) -> DataFrame:
     """Live kept, active and distinct listing counts per neighbourhood and month."""
     work = tables.new_work_dir(spark, "stream-counts")
-    return live.run_active_counts_stream(spark, scrape_source(folder), work).select(
+    return live.run_active_counts_stream(spark, _scrape_source(folder), work).select(
         "listing_neighbourhood", "month", "total_rows", "active_rows", "listings"
     )
 
