@@ -407,6 +407,16 @@ def suburbs_in_several_areas(spark: SparkSession, folder: str) -> DataFrame:
     return audits.suburbs_in_several_areas(Warehouse(spark, folder).suburbs)
 
 
+def host_attribute_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-to-month changes of each host's name, superhost flag and neighbourhood."""
+    return audits.host_attribute_changes(Warehouse(spark, folder).host_month)
+
+
+def placeholder_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept rows priced at the placeholder 9999, per drop and area."""
+    return audits.placeholder_prices(Warehouse(spark, folder).kept)
+
+
 def approx_host_total(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_host_total(Warehouse(spark, folder).silver)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.dates import month_label
@@ -95,3 +95,50 @@ def suburbs_in_several_areas(suburbs: DataFrame) -> DataFrame:
         F.min("lga_name").alias("chosen_area"),
     )
     return g.filter(F.col("areas") >= 2)
+
+
+HOST_ATTRIBUTES = ("host_name", "host_is_superhost", "host_neighbourhood")
+
+
+def host_attribute_changes(host_month: DataFrame) -> DataFrame:
+    """One row per host, month and attribute whose cleaned value differs from the host's previous month present.
+
+    Reads one row per host and month, so each window holds one host's months.
+    """
+    w = Window.partitionBy("host_id").orderBy("month")
+    prev = host_month.select(
+        "host_id",
+        "month",
+        *HOST_ATTRIBUTES,
+        *[F.lag(a).over(w).alias(f"_prev_{a}") for a in HOST_ATTRIBUTES],
+        F.lag("month").over(w).alias("previous_month"),
+    ).filter(F.col("previous_month").isNotNull())
+    changes = prev.select(
+        "host_id",
+        "month",
+        "previous_month",
+        F.explode(
+            F.array(
+                *[
+                    F.when(
+                        ~F.col(a).eqNullSafe(F.col(f"_prev_{a}")),
+                        F.struct(F.lit(a).alias("attribute"), F.col(f"_prev_{a}").alias("previous_value"), F.col(a).alias("value")),
+                    )
+                    for a in HOST_ATTRIBUTES
+                ]
+            )
+        ).alias("_c"),
+    ).filter(F.col("_c").isNotNull())
+    return changes.select("host_id", "month", "previous_month", "_c.attribute", "_c.previous_value", "_c.value")
+
+
+PLACEHOLDER_PRICE = 9999
+
+
+def placeholder_prices(kept: DataFrame, placeholder: int = PLACEHOLDER_PRICE) -> DataFrame:
+    """Kept rows whose nightly price reads as the placeholder value, per drop and lower-cased area."""
+    price = F.col("price").try_cast("decimal(20,2)")
+    hits = kept.filter(price == F.lit(placeholder))
+    return hits.groupBy("source_file", F.lower("listing_neighbourhood").alias("listing_neighbourhood")).agg(
+        F.count(F.lit(1)).cast("long").alias("rows"), F.count_distinct("listing_id").cast("long").alias("listings")
+    )
