@@ -112,6 +112,66 @@ class Warehouse:
         return marts.listing_neighbourhood_mart_corrected(self.corrected_rows)
 
 
+class StoredWarehouse(Warehouse):
+    """The same layers read from a folder written by `warehouse_refresh`.
+
+    Marts and analyses then start from stored, deduplicated and typed tables
+    instead of re-deriving them from every scrape line, which is how the
+    warehouse runs at scale: one full load per drop, many cheap reads.
+    """
+
+    def __init__(self, spark: SparkSession, warehouse_dir: str):
+        super().__init__(spark, warehouse_dir)
+        self.root = warehouse_dir.rstrip("/")
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{name}")
+
+    @cached_property
+    def kept(self) -> DataFrame:
+        return self._read("raw/listing")
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return self.kept
+
+    @cached_property
+    def area_codes(self) -> DataFrame:
+        return self._read("raw/area_codes")
+
+    @cached_property
+    def suburbs(self) -> DataFrame:
+        return self._read("raw/suburbs")
+
+    @cached_property
+    def counts_raw(self) -> DataFrame:
+        return self._read("raw/census_counts")
+
+    @cached_property
+    def medians_raw(self) -> DataFrame:
+        return self._read("raw/census_medians")
+
+    @cached_property
+    def bronze(self) -> DataFrame:
+        return self._read("bronze/listing")
+
+    @cached_property
+    def silver(self) -> DataFrame:
+        return self._read("silver/listing")
+
+    @cached_property
+    def silver_hosts(self) -> DataFrame:
+        return self._read("silver/host")
+
+    @cached_property
+    def area_wide(self) -> DataFrame:
+        return self._read("gold/dim_area")
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return self._read("gold/fact_listing")
+
+
 # ---------------------------------------------------------------- loads
 
 

@@ -31,3 +31,22 @@ def test_warehouse_refresh_counts(spark, tmp_path_factory):
     assert counts["raw/listing"] == jobs.incremental_load_listings(spark, folder).count()
     assert counts["gold/mart_listing_neighbourhood"] == jobs.mart_listing_neighbourhood(spark, folder).count()
     assert counts["gold/fact_listing"] == jobs.fact_listing(spark, folder).count()
+
+
+def test_stored_layers_give_the_same_marts(spark, tmp_path_factory):
+    from lodgeflow.jobs import StoredWarehouse, Warehouse
+    from lodgeflow.plans import analyses, marts
+    from lodgeflow.plans.loads import refresh_warehouse
+
+    folder = _folder(spark, tmp_path_factory)
+    out = str(tmp_path_factory.mktemp("stored"))
+    refresh_warehouse(spark, Warehouse(spark, folder), out).collect()
+    stored, fresh = StoredWarehouse(spark, out), Warehouse(spark, folder)
+    for build in (
+        lambda w: marts.listing_neighbourhood_mart(w.silver, w.silver_hosts),
+        lambda w: marts.host_neighbourhood_mart(w.silver_hosts, w.fact),
+        lambda w: analyses.mortgage_coverage(w.silver, w.area_wide),
+        lambda w: w.mart_neighbourhood_corrected,
+    ):
+        a, b = build(stored), build(fresh)
+        assert normalized(a.collect()) == normalized(b.select(*a.columns).collect())
