@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lodgeflow.functions.text import stage_text
 from lodgeflow.schemas import LISTING_COLUMNS, LISTING_KEY, MISSING
@@ -71,10 +72,16 @@ def with_scrape_month(df: DataFrame) -> DataFrame:
     return df.withColumn(MONTH_PARTITION, F.substring("scraped_date", 1, 7))
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The table at `path`, or None if there is none; `schema` reads a (possibly empty) table without inference."""
     if not files.exists(spark, path):
         return None
-    return spark.read.parquet(path)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
+
+
+def stored_key_schema() -> T.StructType:
+    return T.StructType([T.StructField(c, T.StringType()) for c in (*LISTING_KEY, MONTH_PARTITION)])
 
 
 def append_new_listing_keys(spark: SparkSession, batch: DataFrame, target: str) -> list[str]:
@@ -86,7 +93,7 @@ def append_new_listing_keys(spark: SparkSession, batch: DataFrame, target: str)
     """
     batch = with_scrape_month(batch)
     months = sorted(r[0] for r in batch.select(MONTH_PARTITION).distinct().collect())
-    stored = read_stored(spark, target)
+    stored = read_stored(spark, target, stored_key_schema())
     if stored is not None:
         stored = stored.filter(F.col(MONTH_PARTITION).isin(months))
     new_rows = keep_new_keys(batch, stored, LISTING_KEY)

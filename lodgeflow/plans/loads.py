@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodgeflow.operators.arrivals import append_new_listing_keys, read_stored
+from lodgeflow.operators.arrivals import MONTH_PARTITION, append_new_listing_keys, read_stored, stored_key_schema
 from lodgeflow.plans import analyses, layers, marts, raw, star
 from lodgeflow.schemas import LISTING_COLUMNS, LISTING_KEY
 from lodgeflow.sources import files
@@ -66,7 +66,8 @@ def load_listing_drops(spark: SparkSession, landing_dir: str, target: str, archi
 
 def first_load(spark: SparkSession, drop_lines: DataFrame, target: str) -> None:
     """All-or-nothing first load of one drop: any null, missing or repeated key rejects it."""
-    if read_stored(spark, target) is not None:
+    stored = read_stored(spark, target, stored_key_schema())
+    if stored is not None and not stored.isEmpty():
         raise ValueError(f"first load into a filled table: {target}")
     staged = raw.stage_listing_lines(drop_lines, extra=raw.FILE_ORDER)
     bad = raw.key_violations(staged, LISTING_KEY).limit(5).collect()
@@ -75,6 +76,58 @@ def first_load(spark: SparkSession, drop_lines: DataFrame, target: str) -> None:
     append_new_listing_keys(spark, staged, target)
 
 
+# ---------------------------------------------------------------- raw table layout
+
+
+def raw_table_schemas() -> dict[str, T.StructType]:
+    """The five raw tables and their fixed schemas (keys are enforced by the loaders)."""
+    from lodgeflow.schemas import (
+        CENSUS_COUNT_COLUMNS,
+        CENSUS_KEY,
+        CENSUS_MEDIAN_COLUMNS,
+        listing_text_schema,
+    )
+
+    text = T.StringType()
+    listing = T.StructType(
+        listing_text_schema().fields
+        + [T.StructField("source_file", text), T.StructField("line_no", T.IntegerType()), T.StructField(MONTH_PARTITION, text)]
+    )
+    return {
+        "raw/listing": listing,
+        "raw/census_counts": T.StructType(
+            [T.StructField(CENSUS_KEY, text)] + [T.StructField(c, T.IntegerType()) for c in CENSUS_COUNT_COLUMNS]
+        ),
+        "raw/census_medians": T.StructType(
+            [T.StructField(CENSUS_KEY, text)] + [T.StructField(c, T.IntegerType()) for c in CENSUS_MEDIAN_COLUMNS]
+        ),
+        "raw/area_codes": T.StructType([T.StructField("lga_code", text), T.StructField("lga_name", text)]),
+        "raw/suburbs": T.StructType([T.StructField("lga_name", text), T.StructField("suburb_name", text)]),
+    }
+
+
+def create_raw_tables(spark: SparkSession, root: str) -> list[str]:
+    """Create the empty raw tables under `root` (existing ones are left as they are)."""
+    made = []
+    for name, schema in raw_table_schemas().items():
+        path = f"{root.rstrip('/')}/{name}"
+        if files.exists(spark, path):
+            continue
+        writer = spark.createDataFrame([], schema).write
+        if name == "raw/listing":
+            writer = writer.partitionBy(MONTH_PARTITION)
+        writer.parquet(path)
+        made.append(path)
+    return made
+
+
+def publish_views(spark: SparkSession, tables: dict[str, DataFrame]) -> list[str]:
+    """Expose DataFrames (marts over stored dimensions) as temporary views, recomputed on each read."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return list(tables)
+
+
 # ---------------------------------------------------------------- reference tables
 
 

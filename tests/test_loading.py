@@ -90,3 +90,16 @@ def test_reference_loads_reject_repeated_keys(spark, scratch):
     loads.load_keyed_table(spark, good, "lga_code", f"{scratch}/codes", "area codes")
     with pytest.raises(ValueError):
         loads.load_keyed_table(spark, good, "lga_code", f"{scratch}/codes", "area codes")
+
+
+def test_raw_tables_and_views(spark, scratch, data_dir):
+    made = loads.create_raw_tables(spark, f"{scratch}/wh")
+    assert len(made) == 5
+    assert loads.create_raw_tables(spark, f"{scratch}/wh") == []
+    schemas = loads.raw_table_schemas()
+    assert spark.read.schema(schemas["raw/listing"]).parquet(f"{scratch}/wh/raw/listing").count() == 0
+    clean = spark.read.parquet(f"{data_dir}/sf0.001/listing_scrapes.parquet").filter(F.col("source_file") == "05_2020.csv")
+    loads.first_load(spark, clean.dropDuplicates(["listing_id", "scraped_date"]), f"{scratch}/wh/raw/listing")
+    df = spark.createDataFrame([("a", 1)], "k string, v int")
+    loads.publish_views(spark, {"example_mart": df})
+    assert spark.sql("SELECT sum(v) FROM example_mart").first()[0] == 1
