@@ -69,10 +69,6 @@ def round_half_up_int(c: str | Column) -> Column:
     return F.round(col(c).cast("decimal(38,6)"), 0).cast("int")
 
 
-def round_to(c: str | Column, places: int, type_: str) -> Column:
-    return F.round(col(c).cast("decimal(38,6)"), places).cast(type_)
-
-
 def exact_ratio(num: str | Column, den: str | Column, places: int = 2) -> Column:
     """num / den rounded once to `places`, half away from zero; null on a zero divisor."""
     q = F.try_divide(col(num).cast("decimal(28,2)"), col(den).cast("decimal(20,0)"))

@@ -21,10 +21,6 @@ def stage_text(c: str | Column) -> Column:
     return F.when(c.isNull() | c.isin(*MISSING_TOKENS), F.lit(MISSING)).otherwise(c)
 
 
-def is_missing(c: str | Column) -> Column:
-    return col(c) == F.lit(MISSING)
-
-
 def fill_missing(c: str | Column, default: str) -> Column:
     """Replace the staged gap 'NaN' by a default; a real null stays null."""
     c = col(c)

@@ -251,7 +251,8 @@ def silver_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_listings_corrected(spark: SparkSession, folder: str) -> DataFrame:
-    return layers.silver_listings(Warehouse(spark, folder).bronze, Warehouse(spark, folder).area_codes, corrected=True)
+    w = Warehouse(spark, folder)
+    return layers.silver_listings(w.bronze, w.area_codes, corrected=True)
 
 
 def silver_hosts(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,11 +59,6 @@ def first_load_violations(lines: DataFrame, drop: str = FIRST_DROP) -> DataFrame
     return key_violations(staged, LISTING_KEY).select("listing_id", "scraped_date", F.col("lines").cast("long"))
 
 
-def first_load_rows(lines: DataFrame, drop: str = FIRST_DROP) -> DataFrame:
-    """Every line of one drop, staged, as the first load writes them."""
-    return stage_listing_lines(lines.filter(F.col("source_file") == drop), extra=FILE_ORDER)
-
-
 # ---------------------------------------------------------------- census and areas
 
 
