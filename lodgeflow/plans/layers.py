@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgeflow.functions.dates import dmy_normalized, iso_date, month_label, month_start
+from lodgeflow.functions.dates import dmy_date_or_null, dmy_normalized, iso_date, month_label, month_start
 from lodgeflow.functions.numbers import text_to_int, text_to_money, valid_decimal_text
 from lodgeflow.functions.text import fill_missing, match_key, pad_with_ones, pad_with_zeros, surrogate_key
 from lodgeflow.operators.lookups import area_codes_by_name, attach_area_code, suburbs_by_name
@@ -88,9 +88,15 @@ def silver_listings(bronze: DataFrame, area_codes: DataFrame, corrected: bool =
     """
     codes = area_codes_by_name(area_codes, one_per_name=corrected)
     joined = attach_area_code(bronze, "listing_neighbourhood", codes)
+    # host_since is not carried, but an unreadable one still fails the build here.
+    since = F.col("host_since")
+    bad_since = since.isNotNull() & (since != F.lit(MISSING)) & dmy_date_or_null(since).isNull()
+    listing_id = F.when(
+        bad_since, F.raise_error(F.concat(F.lit("invalid host_since: "), since)).cast("string")
+    ).otherwise(F.col("listing_id"))
     cols = [
         "transaction_id",
-        "listing_id",
+        listing_id.alias("listing_id"),
         month_label("updated_at").alias("date"),
         "host_id",
         "lga_code",

@@ -108,3 +108,13 @@ def test_history_batches_equal_one_pass(spark):
     assert len(got) == 4
     again = star.apply_history_batch(hist, batches[2].limit(1))
     assert again.count() == 4
+
+
+def test_silver_listings_fail_on_unreadable_host_since(spark):
+    # Made-up row with an impossible host start date.
+    rows = listing_rows([{"listing_id": "1", "scraped_date": "2020-05-12", "host_since": "31/2/2011"}])
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in LISTING_COLUMNS) + ", source_file string, line_no int, arrived_at timestamp_ntz")
+    codes = spark.createDataFrame([("10050", "Randwick")], "lga_code string, lga_name string")
+    silver = layers.silver_listings(layers.bronze_listings(raw.kept_listings(df).select(*LISTING_COLUMNS)), codes)
+    with pytest.raises(Exception):
+        silver.collect()
