@@ -91,11 +91,15 @@ def append_new_listing_keys(spark: SparkSession, batch: DataFrame, target: str)
     batch touches are read for the anti join. Returns those months
     ('YYYY-MM'), a small list. Idempotent: replaying a batch appends nothing.
     """
-    batch = with_scrape_month(batch)
-    months = sorted(r[0] for r in batch.select(MONTH_PARTITION).distinct().collect())
-    stored = read_stored(spark, target, stored_key_schema())
-    if stored is not None:
-        stored = stored.filter(F.col(MONTH_PARTITION).isin(months))
-    new_rows = keep_new_keys(batch, stored, LISTING_KEY)
-    new_rows.write.mode("append").partitionBy(MONTH_PARTITION).parquet(target)
+    # The batch feeds two actions (its months, then the append); keep it once.
+    batch = with_scrape_month(batch).persist()
+    try:
+        months = sorted(r[0] for r in batch.select(MONTH_PARTITION).distinct().collect())
+        stored = read_stored(spark, target, stored_key_schema())
+        if stored is not None:
+            stored = stored.filter(F.col(MONTH_PARTITION).isin(months))
+        new_rows = keep_new_keys(batch, stored, LISTING_KEY)
+        new_rows.write.mode("append").partitionBy(MONTH_PARTITION).parquet(target)
+    finally:
+        batch.unpersist()
     return months
