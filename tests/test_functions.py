@@ -118,3 +118,23 @@ def test_silver_listings_fail_on_unreadable_host_since(spark):
     silver = layers.silver_listings(layers.bronze_listings(raw.kept_listings(df).select(*LISTING_COLUMNS)), codes)
     with pytest.raises(Exception):
         silver.collect()
+
+
+def test_validation_matches_duckdb_on_bad_values(spark, tmp_path):
+    from compare import diff, duckdb_rows
+    from lodgeflow import jobs
+    from lodgeflow.plans.duckdb_sql import VALIDATE_VALUES_SQL
+    from tiny import write_folder
+
+    # Made-up rows with unreadable values in several columns.
+    rows = [
+        {"listing_id": "1", "scraped_date": "2020-05-12", "price": "12 0", "accommodates": "2.5"},
+        {"listing_id": "2", "scraped_date": "2020-05-12", "host_since": "31/2/2011", "availability_30": "+7"},
+        {"listing_id": "3", "scraped_date": "2020-05-12", "review_scores_rating": "123456789.0", "number_of_reviews": "3.00"},
+        {"listing_id": "4", "scraped_date": "2020-02-30", "review_scores_value": ".5", "price": "-12.345"},
+    ]
+    folder = write_folder(spark, str(tmp_path), rows, [("10050", "Randwick")], [("RANDWICK", "MALABAR")])
+    got = [tuple(r) for r in jobs.validate_listing_values(spark, folder).collect()]
+    _, want = duckdb_rows(folder, VALIDATE_VALUES_SQL)
+    assert not diff(got, want), diff(got, want)
+    assert ("4", "2020-02-30", "scraped_date", "2020-02-30") in got
