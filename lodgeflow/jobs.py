@@ -171,6 +171,18 @@ class StoredWarehouse(Warehouse):
     def fact(self) -> DataFrame:
         return self._read("gold/fact_listing")
 
+    @cached_property
+    def silver_corrected_dated(self) -> DataFrame:
+        return self._read("silver/listing_corrected")
+
+    @cached_property
+    def month_latest(self) -> DataFrame:
+        return self._read("gold/listing_month_latest")
+
+    @cached_property
+    def host_month(self) -> DataFrame:
+        return self._read("gold/host_month_latest")
+
 
 # ---------------------------------------------------------------- loads
 

@@ -185,12 +185,37 @@ def refresh_warehouse(spark: SparkSession, inputs, warehouse_dir: str) -> DataFr
     put("gold/mart_property_type", marts.property_type_mart(silver, hosts))
     put("gold/mart_host_neighbourhood", marts.host_neighbourhood_mart(hosts, fact))
     put("gold/best_worst_areas", analyses.best_worst_areas(analyses.area_revenue_ranks(mart_n), star.dim_area_long(area)))
+    # The corrected layer: one row per listing and month, one host row per month.
+    silver_c = put("silver/listing_corrected", layers.silver_listings(bronze, codes, corrected=True, keep_date=True))
+    month_latest = put("gold/listing_month_latest", star.listing_month_latest(silver_c))
+    host_month = put("gold/host_month_latest", star.host_month_latest(bronze, suburbs, codes))
+    put("gold/dim_listing_latest", star.dim_listing_latest(silver_c))
+    put("gold/dim_host_latest", star.dim_host_latest(bronze, suburbs, codes))
+    pdim_c = put("gold/dim_property_type_corrected", star.type_dimension(bronze, "property_type", "property_id", True))
+    rdim_c = put("gold/dim_room_type_corrected", star.type_dimension(bronze, "room_type", "room_id", True))
+    put("gold/fact_listing_corrected", star.fact_listing_corrected(month_latest, pdim_c, rdim_c), ["listing_id"])
+    rows_c = marts.corrected_rows(month_latest, host_month)
+    put("gold/mart_listing_neighbourhood_corrected", marts.listing_neighbourhood_mart_corrected(rows_c))
+    put("gold/mart_property_type_corrected", marts.property_type_mart_corrected(rows_c))
+    put("gold/mart_host_neighbourhood_corrected", marts.host_neighbourhood_mart_corrected(month_latest, host_month))
+    # The legacy marts are also published as views over the stored dimensions.
+    publish_views(
+        spark,
+        {
+            "mart_listing_neighbourhood": marts.listing_neighbourhood_mart(silver, hosts),
+            "mart_property_type": marts.property_type_mart(silver, hosts),
+            "mart_host_neighbourhood": marts.host_neighbourhood_mart(hosts, fact),
+        },
+    )
     names = [
         "raw/listing", "raw/census_counts", "raw/census_medians", "raw/area_codes", "raw/suburbs",
         "bronze/listing", "bronze/suburbs", "silver/listing", "silver/host", "silver/listing_history",
         "gold/dim_area", "gold/dim_property_type", "gold/dim_room_type", "gold/dim_suburb", "gold/fact_listing",
         "gold/mart_listing_neighbourhood", "gold/mart_property_type", "gold/mart_host_neighbourhood",
-        "gold/best_worst_areas",
+        "gold/best_worst_areas", "silver/listing_corrected", "gold/listing_month_latest", "gold/host_month_latest",
+        "gold/dim_listing_latest", "gold/dim_host_latest", "gold/dim_property_type_corrected",
+        "gold/dim_room_type_corrected", "gold/fact_listing_corrected", "gold/mart_listing_neighbourhood_corrected",
+        "gold/mart_property_type_corrected", "gold/mart_host_neighbourhood_corrected",
     ]
     parts = [spark.read.parquet(f"{out}/{n}").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), F.col("rows").cast("long")) for n in names]
     result = parts[0]

@@ -31,6 +31,8 @@ def test_warehouse_refresh_counts(spark, tmp_path_factory):
     assert counts["raw/listing"] == jobs.incremental_load_listings(spark, folder).count()
     assert counts["gold/mart_listing_neighbourhood"] == jobs.mart_listing_neighbourhood(spark, folder).count()
     assert counts["gold/fact_listing"] == jobs.fact_listing(spark, folder).count()
+    assert counts["gold/mart_listing_neighbourhood_corrected"] == jobs.mart_listing_neighbourhood_corrected(spark, folder).count()
+    assert spark.table("mart_listing_neighbourhood").count() == counts["gold/mart_listing_neighbourhood"]
 
 
 def test_stored_layers_give_the_same_marts(spark, tmp_path_factory):
@@ -47,6 +49,7 @@ def test_stored_layers_give_the_same_marts(spark, tmp_path_factory):
         lambda w: marts.host_neighbourhood_mart(w.silver_hosts, w.fact),
         lambda w: analyses.mortgage_coverage(w.silver, w.area_wide),
         lambda w: w.mart_neighbourhood_corrected,
+        lambda w: marts.host_neighbourhood_mart_corrected(w.month_latest, w.host_month),
     ):
         a, b = build(stored), build(fresh)
         assert normalized(a.collect()) == normalized(b.select(*a.columns).collect())
