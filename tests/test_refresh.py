@@ -53,3 +53,14 @@ def test_stored_layers_give_the_same_marts(spark, tmp_path_factory):
     ):
         a, b = build(stored), build(fresh)
         assert normalized(a.collect()) == normalized(b.select(*a.columns).collect())
+
+
+def test_history_drop_by_drop_equals_one_pass(spark, tmp_path_factory):
+    from lodgeflow.plans import refresh, star
+
+    folder = _folder(spark, tmp_path_factory)
+    lines = spark.read.parquet(f"{folder}/listing_scrapes.parquet")
+    got = refresh.apply_history_drop_by_drop(spark, lines, str(tmp_path_factory.mktemp("hist")))
+    want = jobs.listing_history(spark, folder)
+    cols = list(star.HISTORY_COLUMNS)
+    assert normalized(got.select(*cols).collect()) == normalized(want.select(*cols).collect())
