@@ -541,6 +541,11 @@ def suburbs_in_several_areas(spark: SparkSession, folder: str) -> DataFrame:
     return audits.suburbs_in_several_areas(Warehouse(spark, folder).suburbs)
 
 
+def review_score_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly mean review scores per neighbourhood, with the rating's change from the previous month."""
+    return analyses.review_score_trends(Warehouse(spark, folder).month_latest)
+
+
 def host_attribute_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Month-to-month changes of each host's name, superhost flag and neighbourhood."""
     return audits.host_attribute_changes(Warehouse(spark, folder).host_month)

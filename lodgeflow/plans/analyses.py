@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.dates import label_to_month
-from lodgeflow.functions.numbers import RESULT, exact_ratio
+from lodgeflow.functions.numbers import RESULT, exact_money_ratio, exact_ratio
 from lodgeflow.functions.stats import pearson
 from lodgeflow.schemas import ACTIVE
 
@@ -229,3 +229,48 @@ def mortgage_coverage_corrected(month_latest: DataFrame, area_wide: DataFrame) -
     )
     per_host = per_host.select("_home.listing_neighbourhood", "_home.lga_code", "revenue")
     return _coverage(per_host, area_wide)
+
+
+# ---------------------------------------------------------------- review scores
+
+SCORE_NAMES = (
+    ("review_scores_rating", "avg_rating"),
+    ("review_scores_accuracy", "avg_accuracy"),
+    ("review_scores_cleanliness", "avg_cleanliness"),
+    ("review_scores_checkin", "avg_checkin"),
+    ("review_scores_communication", "avg_communication"),
+    ("review_scores_value", "avg_value"),
+)
+
+
+def review_score_trends(month_latest: DataFrame) -> DataFrame:
+    """Monthly mean review scores per neighbourhood (missing scores skipped), with the
+    rating's change from the neighbourhood's previous month present.
+
+    Reads one row per listing and month; the window runs over one row per
+    neighbourhood and month.
+    """
+    g = month_latest.groupBy("listing_neighbourhood", "lga_code", "month", F.col("date").alias("month_year")).agg(
+        F.count("review_scores_rating").alias("rated_listings"),
+        *[F.sum(c).alias(f"_s_{c}") for c, _ in SCORE_NAMES],
+        *[F.count(c).alias(f"_n_{c}") for c, _ in SCORE_NAMES],
+    )
+    g = g.select(
+        "listing_neighbourhood",
+        "lga_code",
+        "month",
+        "month_year",
+        F.col("rated_listings").cast("long"),
+        *[exact_money_ratio(f"_s_{c}", f"_n_{c}").alias(name) for c, name in SCORE_NAMES],
+    )
+    w = Window.partitionBy("listing_neighbourhood").orderBy("month", "lga_code")
+    prev = F.lag("avg_rating").over(w)
+    return g.select(
+        "listing_neighbourhood",
+        "lga_code",
+        "month_year",
+        "rated_listings",
+        *[name for _, name in SCORE_NAMES],
+        prev.alias("prev_avg_rating"),
+        (F.col("avg_rating") - prev).cast(RESULT).alias("avg_rating_change"),
+    )
