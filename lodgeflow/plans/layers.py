@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgeflow.functions.dates import dmy_date_or_null, dmy_normalized, iso_date, month_label, month_start
+from lodgeflow.functions.dates import dmy_date_or_null, dmy_normalized, iso_date, month_label
 from lodgeflow.functions.numbers import text_to_int, text_to_money, valid_decimal_text
 from lodgeflow.functions.text import fill_missing, match_key, pad_with_ones, pad_with_zeros, surrogate_key
 from lodgeflow.operators.lookups import area_codes_by_name, attach_area_code, suburbs_by_name

@@ -19,7 +19,6 @@ from lodgeflow.operators.arrivals import (
 )
 from lodgeflow.schemas import (
     AREA_CODE_COLUMNS,
-    CENSUS_AVERAGE_COLUMNS,
     CENSUS_COUNT_COLUMNS,
     CENSUS_KEY,
     CENSUS_MEDIAN_COLUMNS,
