@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lodgeflow.operators.skew import BUCKET_ROWS
 from lodgeflow.plans import analyses, approx, audits, layers, loads, marts, raw, refresh, star
 from lodgeflow.schemas import CENSUS_COUNT_COLUMNS, CENSUS_KEY, CENSUS_MEDIAN_COLUMNS, LISTING_COLUMNS
 from lodgeflow.sources import tables
@@ -22,6 +23,10 @@ from lodgeflow.streaming import ingest, live
 class Warehouse:
     """The warehouse layers over one input folder, each built lazily and once."""
 
+    # Host joins of the marts split hot hosts explicitly only over stored layers,
+    # where counting rows per host is a cheap scan; see `marts.weighted_rows`.
+    bucket_rows: int | None = None
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -102,11 +107,11 @@ class Warehouse:
     # ------------------------------------------------------------ marts
     @cached_property
     def mart_neighbourhood(self) -> DataFrame:
-        return marts.listing_neighbourhood_mart(self.silver, self.silver_hosts)
+        return marts.listing_neighbourhood_mart(self.silver, self.silver_hosts, self.bucket_rows)
 
     @cached_property
     def corrected_rows(self) -> DataFrame:
-        return marts.corrected_rows(self.month_latest, self.host_month)
+        return marts.corrected_rows(self.month_latest, self.host_month, self.bucket_rows)
 
     @cached_property
     def mart_neighbourhood_corrected(self) -> DataFrame:
@@ -121,6 +126,8 @@ class StoredWarehouse(Warehouse):
     warehouse runs at scale: one full load per drop, many cheap reads.
     """
 
+    bucket_rows = BUCKET_ROWS
+
     def __init__(self, spark: SparkSession, warehouse_dir: str):
         super().__init__(spark, warehouse_dir)
         self.root = warehouse_dir.rstrip("/")

@@ -1,0 +1,75 @@
+"""Joins of a large table to a one-row-per-key lookup that stay balanced when a key is hot.
+
+A shuffle join sends every row of a key to one task, so a host holding a third
+of all listing rows would make one task do a third of the join. Here the lookup
+rows of hot keys are broadcast and joined map-side; in the shuffle join that
+follows, rows of hot keys (and rows with a null key, which match nothing) carry
+a join key that cannot match and a hash-spread bucket, so they scatter over all
+tasks instead of piling into one. Cold keys join as usual. The listing side is
+read once and shuffled once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of one key that a single join task takes; a key over this is hot.
+BUCKET_ROWS = 2_000_000
+
+# Hash buckets that hot and null-key rows are scattered over in the shuffle.
+SPREAD_BUCKETS = 1 << 16
+
+
+def hot_rows(lookup: DataFrame, count: str, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Lookup rows whose key has more than `bucket_rows` rows by the estimate in `count`.
+
+    At most (total rows / bucket_rows) keys qualify, so this table has a size bound
+    that does not grow with the number of keys and is safe to broadcast.
+    """
+    return lookup.filter(F.col(count) > F.lit(bucket_rows))
+
+
+def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFrame, how: str = "left") -> DataFrame:
+    """`rows.join(lookup, keys, how)` for `how` in ("left", "inner"), with `hot` keys split.
+
+    `lookup` holds one row per key; `hot` is a size-bounded subset of its rows
+    (see `hot_rows`). A hot or null-key row takes its bucket from a hash of its
+    own values, which is stable when a lost task is recomputed.
+    """
+    keys = list(keys)
+    values = [c for c in lookup.columns if c not in keys]
+    hot_side = hot.select(*keys, *[F.col(c).alias(f"_hot_{c}") for c in values], F.lit(True).alias("_hot"))
+    tagged = rows.join(F.broadcast(hot_side), keys, "left")
+    apart = F.col("_hot").isNotNull()
+    for k in keys:
+        apart = apart | F.col(k).isNull()
+    # Cold rows and lookup rows take the bucket from their key, so they meet; hot and
+    # null-key rows take it from the whole row and meet nothing.
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(SPREAD_BUCKETS))
+    by_key = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(SPREAD_BUCKETS))
+    left = tagged.withColumns(
+        {
+            **{f"_jk_{k}": F.when(~apart, F.col(k)) for k in keys},
+            "_bucket": F.when(apart, spread).otherwise(by_key),
+        }
+    )
+    right = lookup.select(
+        *[F.col(k).alias(f"_jk_{k}") for k in keys],
+        by_key.alias("_bucket"),
+        *[F.col(c).alias(f"_cold_{c}") for c in values],
+        F.lit(True).alias("_cold"),
+    )
+    joined = left.join(right, [*[f"_jk_{k}" for k in keys], "_bucket"], "left")
+    hot_match = F.col("_hot").isNotNull()
+    if how == "inner":
+        joined = joined.filter(hot_match | F.col("_cold").isNotNull())
+    elif how != "left":
+        raise ValueError(f"unsupported join type: {how}")
+    return joined.select(
+        *keys,
+        *[c for c in rows.columns if c not in keys],
+        *[F.when(hot_match, F.col(f"_hot_{c}")).otherwise(F.col(f"_cold_{c}")).alias(c) for c in values],
+    )

@@ -24,6 +24,7 @@ from lodgeflow.functions.numbers import (
     pct_change_decimal,
     pct_change_truncated,
 )
+from lodgeflow.operators.skew import hot_rows, skew_join
 from lodgeflow.schemas import ACTIVE
 
 NEIGHBOURHOOD_KEYS = ("listing_neighbourhood", "lga_code", "month_year")
@@ -50,11 +51,18 @@ def host_weights(silver_hosts: DataFrame) -> DataFrame:
     )
 
 
-def weighted_rows(silver: DataFrame, weights: DataFrame) -> DataFrame:
-    """Listing rows with their host weights; a host without rows weighs 1 and 0."""
-    # One row per host: adaptive execution broadcasts it when small and splits
-    # the listing side of a very large host otherwise.
-    out = silver.join(weights, "host_id", "left")
+def weighted_rows(silver: DataFrame, weights: DataFrame, bucket_rows: int | None = None) -> DataFrame:
+    """Listing rows with their host weights; a host without rows weighs 1 and 0.
+
+    With `bucket_rows`, hosts whose weight w (their host rows, one per kept listing
+    row, so also a bound on their listing rows) exceeds it are split over many join
+    tasks. This reads the weights twice, so it suits stored layers; without it,
+    adaptive execution broadcasts small weights and splits skewed join partitions.
+    """
+    if bucket_rows is None:
+        out = silver.join(weights, "host_id", "left")
+    else:
+        out = skew_join(silver, weights, ["host_id"], hot_rows(weights, "w", bucket_rows), "left")
     return out.withColumns({"w": F.coalesce("w", F.lit(1)).cast("long"), "s": F.coalesce("s", F.lit(0)).cast("long")})
 
 
@@ -133,14 +141,14 @@ def _with_previous(m: DataFrame, part: Sequence[str], order, null_keys_blank: Se
 # ---------------------------------------------------------------- legacy rules
 
 
-def listing_neighbourhood_mart(silver: DataFrame, silver_hosts: DataFrame) -> DataFrame:
+def listing_neighbourhood_mart(silver: DataFrame, silver_hosts: DataFrame, bucket_rows: int | None = None) -> DataFrame:
     """Monthly measures per listing neighbourhood, area code and MM/YYYY month.
 
     Legacy rules: host fan-out weights, previous month in text order
     of MM/YYYY, and whole-number percent changes that are 0 without a usable
     previous value.
     """
-    rows = weighted_rows(silver.withColumnRenamed("date", "month_year"), host_weights(silver_hosts))
+    rows = weighted_rows(silver.withColumnRenamed("date", "month_year"), host_weights(silver_hosts), bucket_rows)
     m = _measures(rows, NEIGHBOURHOOD_KEYS, corrected=False)
     m = _with_previous(m, ["listing_neighbourhood"], ["month_year", "lga_code"])
     return m.select(
@@ -154,13 +162,13 @@ def listing_neighbourhood_mart(silver: DataFrame, silver_hosts: DataFrame) -> Da
     )
 
 
-def property_type_mart(silver: DataFrame, silver_hosts: DataFrame) -> DataFrame:
+def property_type_mart(silver: DataFrame, silver_hosts: DataFrame, bucket_rows: int | None = None) -> DataFrame:
     """Monthly measures per property type, room type and capacity (legacy rules).
 
     A group with a null key gets null previous values, and no percent change
     or active count is output.
     """
-    rows = weighted_rows(silver.withColumnRenamed("date", "month_year"), host_weights(silver_hosts))
+    rows = weighted_rows(silver.withColumnRenamed("date", "month_year"), host_weights(silver_hosts), bucket_rows)
     m = _measures(rows, PROPERTY_KEYS, corrected=False)
     m = _with_previous(m, PROPERTY_KEYS[:3], ["month_year"], null_keys_blank=PROPERTY_KEYS[:3])
     return m.select(*PROPERTY_KEYS, *PROFILE, "prev_active_listings", "prev_inactive_listings", *VOLUME)
@@ -192,10 +200,21 @@ def host_neighbourhood_mart(silver_hosts: DataFrame, fact: DataFrame) -> DataFra
 # ---------------------------------------------------------------- corrected
 
 
-def corrected_rows(month_latest: DataFrame, host_month: DataFrame) -> DataFrame:
-    """One row per listing and month, with the host's superhost flag that month (w = 1)."""
+def corrected_rows(month_latest: DataFrame, host_month: DataFrame, bucket_rows: int | None = None) -> DataFrame:
+    """One row per listing and month, with the host's superhost flag that month (w = 1).
+
+    With `bucket_rows`, listings are first counted per host and month (a map-side
+    combined aggregation, cheap over a stored table) and a host with more listings
+    in a month than that is split over many join tasks.
+    """
     flags = host_month.select("host_id", "month", "host_is_superhost")
-    rows = month_latest.join(flags, ["host_id", "month"], "left")
+    if bucket_rows is None:
+        rows = month_latest.join(flags, ["host_id", "month"], "left")
+    else:
+        per_key = month_latest.groupBy("host_id", "month").agg(F.count(F.lit(1)).alias("_n"))
+        hot_keys = F.broadcast(hot_rows(per_key, "_n", bucket_rows).drop("_n"))
+        hot = flags.join(hot_keys, ["host_id", "month"], "left_semi")
+        rows = skew_join(month_latest, flags, ["host_id", "month"], hot, "left")
     return rows.withColumns({"w": F.lit(1).cast("long"), "month_year": F.col("date")})
 
 

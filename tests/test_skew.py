@@ -1,0 +1,75 @@
+"""Hot-key splitting in joins gives the plain join's rows and spreads a hot key over tasks."""
+
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
+from lodgeflow import jobs
+from lodgeflow.operators.skew import hot_rows, skew_join
+from lodgeflow.plans import marts
+
+ROWS = (
+    # host 1 is hot, with repeated identical rows; host 4 has no lookup row;
+    # null hosts match nothing.
+    [(1, f"l{i % 7}", i % 3) for i in range(60)]
+    + [(1, "same", 0)] * 5
+    + [(2, "a", 1), (2, "b", 2), (3, "c", 3), (4, "d", 4)]
+    + [(None, f"n{i}", i) for i in range(20)]
+    + [(None, "same", 0)] * 3
+)
+LOOKUP = [(1, 10), (2, 20), (3, 30), (5, 50), (None, 99)]
+
+
+def _tables(spark):
+    rows = spark.createDataFrame(ROWS, "host_id long, listing_id string, v int")
+    lookup = spark.createDataFrame(LOOKUP, "host_id long, w long")
+    counts = rows.groupBy("host_id").agg(F.count(F.lit(1)).alias("n"))
+    return rows, lookup, counts
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("bucket_rows", [1, 4, 1000])
+def test_skew_join_equals_plain_join(spark, how, bucket_rows):
+    rows, lookup, counts = _tables(spark)
+    hot = lookup.join(hot_rows(counts, "n", bucket_rows).select("host_id"), "host_id", "left_semi")
+    got = skew_join(rows, lookup, ["host_id"], hot, how)
+    want = rows.join(lookup, "host_id", how)
+    assert got.columns == want.columns
+    assert Counter(got.collect()) == Counter(want.collect())
+
+
+def test_hot_rows_keep_keys_over_the_bound(spark):
+    _, _, counts = _tables(spark)
+    got = {r["host_id"]: r["n"] for r in hot_rows(counts, "n", 10).collect()}
+    # host 1 has 65 rows, the null key 23; only keys over 10 rows are kept.
+    assert got == {1: 65, None: 23}
+
+
+def test_hot_key_is_joined_by_several_tasks(spark):
+    rows, lookup, counts = _tables(spark)
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hot = lookup.join(hot_rows(counts, "n", 8).select("host_id"), "host_id", "left_semi")
+        joined = skew_join(rows, lookup, ["host_id"], hot, "left")
+        tasks = joined.filter(F.col("host_id") == 1).select(F.spark_partition_id().alias("p")).distinct().count()
+        nulls = joined.filter(F.col("host_id").isNull()).select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert tasks > 1
+    assert nulls > 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_mart_rows_do_not_depend_on_the_split(spark, data_dir, folder):
+    w = jobs.Warehouse(spark, f"{data_dir}/{folder}")
+    weights = marts.host_weights(w.silver_hosts)
+    split = marts.weighted_rows(w.silver, weights, bucket_rows=1)
+    whole = marts.weighted_rows(w.silver, weights, bucket_rows=None)
+    assert Counter(split.collect()) == Counter(whole.collect())
+    split_c = marts.corrected_rows(w.month_latest, w.host_month, bucket_rows=1)
+    whole_c = marts.corrected_rows(w.month_latest, w.host_month, bucket_rows=None)
+    assert Counter(split_c.collect()) == Counter(whole_c.collect())
