@@ -110,11 +110,9 @@ def _card(found: Column, key: str) -> Column:
 
 def _phone(found: Column, key: str) -> Column:
     def american(digits: Column) -> Column:
-        area, line = _part(digits, -10, 3).cast("long"), _part(digits, -7, 7).cast("long")
-        new = permuted(area - 200, line - 2_000_000, 800, 8_000_000, key, "phone")
-        full = _let(new, lambda n: F.concat((n["a"] + 200).cast("string"), (n["b"] + 2_000_000).cast("string")))
-        filled = _refilled(found, F.concat(_part(digits, 1, F.length(digits) - 10), full))
-        return F.when((area >= 200) & (line >= 2_000_000), filled).otherwise(found)
+        new = permuted(_part(digits, -10, 3), _part(digits, -7, 7), 1000, 10_000_000, key, "phone")
+        full = _let(new, lambda n: F.concat(_padded(n["a"], 3), _padded(n["b"], 7)))
+        return _refilled(found, F.concat(_part(digits, 1, F.length(digits) - 10), full))
 
     def abroad(digits: Column) -> Column:
         stays = _part(digits, 1, F.length(digits) - 6)

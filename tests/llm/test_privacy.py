@@ -22,7 +22,7 @@ def replaced(spark, texts, key="k"):
 
 
 def test_formats_stay(spark):
-    values = [CARD, "4202-4554-3317-3220", PHONE, "(274) 555-4153", "+49 30 1234567", MAIL, ADDRESS, "123-45-6789", "1987-02-28", "28/02/1987", "5/3/2020", "12/25/2020"]
+    values = [CARD, "4202-4554-3317-3220", PHONE, "(274) 555-4153", "(012) 555-1234", "+49 30 1234567", MAIL, ADDRESS, "123-45-6789", "1987-02-28", "28/02/1987", "5/3/2020", "12/25/2020"]
     texts = [f"Call {v}, now." for v in values]
     new, n = replaced(spark, texts)
     assert n == [1] * len(values)
@@ -32,8 +32,8 @@ def test_formats_stay(spark):
         if not re.search(r"/|\d+\.\d+\.", old):
             assert shape(old) == shape(now)
     assert luhn(new[0][5:21]) and new[0][5:21] == new[1][5:24].replace("-", "")
-    assert all(int(x) < 256 for x in new[6][5:].split(",")[0].split("."))
-    assert MAIL.split("@")[1] in new[5]
+    assert all(int(x) < 256 for x in new[7][5:].split(",")[0].split("."))
+    assert MAIL.split("@")[1] in new[6]
 
 
 def test_equal_values_stay_linked_and_others_apart(spark):
@@ -46,7 +46,7 @@ def test_equal_values_stay_linked_and_others_apart(spark):
 
 
 def test_what_stays(spark):
-    texts = [None, "", "no data", "4202455433173221", "2021-02-30", "999.1.1.1", "000-12-3456", "(012) 555-1234", "v1.2.3", "a@b", "x" * 200_000, "1700-01-01"]
+    texts = [None, "", "no data", "4202455433173221", "2021-02-30", "999.1.1.1", "000-12-3456", "v1.2.3", "a@b", "x" * 200_000, "1700-01-01"]
     new, n = replaced(spark, texts)
     assert new == texts and n == [0] * len(texts)
     empty = spark.createDataFrame([], "doc_id long, text string")
