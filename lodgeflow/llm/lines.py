@@ -179,13 +179,14 @@ def drop_repeated_lines(
                 T.StructField("numbers", T.ArrayType(T.IntegerType())),
             ]
         ),
-    )
+    ).checkpoint()
     first = F.min(F.struct(F.col("id").isNull(), "id", "content", F.col("numbers")[0]))
     shared = (
         found.groupBy("key")
         .agg(F.count(F.lit(1)).alias("documents"), first.alias("first"))
         .where(F.col("documents") >= min_documents)
         .select("key", "first")
+        .checkpoint()  # as a table of its own, so that a very common key can be split in the join
     )
     numbers = F.col("numbers")
     if keep_first:
