@@ -9,23 +9,26 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 1024
 
 
-def bucket_blocks(rows: DataFrame, bucket: str, item: list[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
+def bucket_blocks(
+    rows: DataFrame, bucket: str, item: list[str], block_rows: int = BLOCK_ROWS, stored: str | None = None
+) -> DataFrame:
     """Lists of `rows` that together hold every pair of rows of each bucket.
 
     A bucket of up to `block_rows` rows gives one list. A larger one is dealt
     into blocks by the hash of `item`, and each pair of blocks gives a list, so
-    no task holds a whole large bucket. Buckets with a single row give nothing.
+    no task holds a whole large bucket. Buckets with a single row give nothing,
+    and neither do those without a row whose column `stored` is true.
     Returns (`bucket`, `low`, `high`, `items`), where `items` are structs of the
     remaining columns and `block`; in a list with `low` < `high`, only pairs
     between the two blocks are new.
     """
     sizes = (
         rows.groupBy(bucket)
-        .count()
-        .where("count > 1")
+        .agg(F.count(F.lit(1)).alias("count"), F.bool_or(stored or F.lit(True)).alias("needed"))
+        .where("count > 1 and needed")
         .select(bucket, F.ceil(F.col("count") / block_rows).cast("int").alias("blocks"))
     )
-    others = [c for c in rows.columns if c != bucket]
+    others = [c for c in rows.columns if c not in (bucket, stored)]
     dealt = (
         rows.join(sizes, bucket)
         .withColumn("block", F.pmod(F.xxhash64(*item), "blocks").cast("int"))

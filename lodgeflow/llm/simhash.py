@@ -71,11 +71,12 @@ def segment_balls(distance: int, segments: int) -> list[tuple[int, int, list[int
 
 
 def _lookups(segment: int, shift: int, width: int, flips: list[int]) -> Column:
-    """The buckets of a fingerprint for one segment."""
+    """The buckets of a fingerprint for one segment; `stored` in the one of its own value."""
     value = F.shiftrightunsigned("fingerprint", shift).bitwiseAND(F.lit((1 << width) - 1).cast("long"))
     near = F.transform(F.array(*[F.lit(f).cast("long") for f in flips]), lambda flip: value.bitwiseXOR(flip))
     return F.transform(
-        F.filter(near, lambda x: x <= value), lambda x: F.struct(F.lit(segment).alias("segment"), x.alias("value"))
+        F.filter(near, lambda x: x <= value),
+        lambda x: F.struct(F.struct(F.lit(segment).alias("segment"), x.alias("value")).alias("bucket"), (x == value).alias("stored")),
     )
 
 
@@ -86,7 +87,7 @@ def fingerprint_links(prints: DataFrame, distance: int, segments: int, block_row
     two neighbours, the one whose segment value is larger looks the other up.
     """
     lookups = [_lookups(i, *ball) for i, ball in enumerate(segment_balls(distance, segments))]
-    rows = prints.select("fingerprint", F.explode(F.concat(*lookups)).alias("bucket"))
+    rows = prints.select("fingerprint", F.explode(F.concat(*lookups)).alias("lookup")).select("fingerprint", "lookup.*")
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,7 +101,7 @@ def fingerprint_links(prints: DataFrame, distance: int, segments: int, block_row
             a, b = stars(*(np.concatenate(x) for x in zip(*found, strict=True)))
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
-    blocks = bucket_blocks(rows, "bucket", ["fingerprint"], block_rows)
+    blocks = bucket_blocks(rows, "bucket", ["fingerprint"], block_rows, stored="stored")
     return blocks.select(F.array_distinct("items.fingerprint").alias("prints")).where("size(prints) > 1").mapInArrow(
         verified, "a long, b long"
     )
