@@ -215,18 +215,16 @@ def mortgage_coverage(silver: DataFrame, area_wide: DataFrame, since: str = SINC
 
 def mortgage_coverage_corrected(month_latest: DataFrame, area_wide: DataFrame) -> DataFrame:
     """Area with the highest share of single-listing hosts whose last-12-month active revenue covers the mortgage."""
-    hosts = month_latest.groupBy("host_id").agg(F.count_distinct("listing_id").alias("_listings")).filter(
-        F.col("_listings") == 1
-    )
-    rows = month_latest.join(hosts.select("host_id"), "host_id", "left_semi")
-    # The newest month present: one scalar, read before the window is applied.
-    last = month_latest.agg(F.max("month")).first()[0]
-    in_window = F.col("month") > F.add_months(F.lit(last), -12)
+    last = month_latest.select(F.max("month")).scalar()
+    in_window = F.col("month") > F.add_months(last, -12)
     active = F.col("has_availability") == F.lit(ACTIVE)
-    per_host = rows.groupBy("host_id").agg(
+    hosts = month_latest.where("host_id is not null").groupBy("host_id").agg(
+        F.min("listing_id").alias("_first"),
+        F.max("listing_id").alias("_last"),
         F.sum(F.when(in_window & active, (F.lit(30) - F.col("availability_30")) * F.col("price"))).alias("revenue"),
         F.max_by(F.struct("listing_neighbourhood", "lga_code"), F.col("scraped_date")).alias("_home"),
     )
+    per_host = hosts.where("_first = _last")
     per_host = per_host.select("_home.listing_neighbourhood", "_home.lga_code", "revenue")
     return _coverage(per_host, area_wide)
 
