@@ -19,6 +19,8 @@ _MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("source_file", T.StringType()),
         T.StructField("path", T.StringType()),
+        T.StructField("size", T.LongType()),
+        T.StructField("modified_ms", T.LongType()),
         T.StructField("loaded_ns", T.LongType()),
     ]
 )
@@ -33,7 +35,9 @@ def load_listing_drops(spark: SparkSession, landing_dir: str, target: str, archi
     Drops load in binary file-name order and lines in file order; the first
     line per (listing_id, scraped_date) wins and keys already stored are
     ignored. A missing folder or a header-only file is a no-op. A manifest next
-    to the table records loaded drops, so a rerun skips them; if a run stops
+    to the table records the path, size and modification time of loaded drops, so
+    a rerun skips them, while a corrected drop sent again under its old name loads
+    its new keys; if a run stops
     between the append and the manifest write, the rerun's anti join adds
     nothing. With `archive_dir`, each loaded drop is copied there.
     Returns the names of the drops loaded in this run.
@@ -41,8 +45,9 @@ def load_listing_drops(spark: SparkSession, landing_dir: str, target: str, archi
     manifest = f"{target.rstrip('/')}_manifest"
     done = set()
     if files.exists(spark, manifest):
-        done = {r[0] for r in spark.read.parquet(manifest).select("source_file").collect()}
-    todo = [f for f in files.list_files(spark, landing_dir, ".csv") if f.name not in done]
+        loaded = spark.read.schema(_MANIFEST_SCHEMA).parquet(manifest)
+        done = {tuple(r) for r in loaded.select("path", "size", "modified_ms").collect()}
+    todo = [f for f in files.list_files(spark, landing_dir, ".csv") if (f.path, f.size, f.modified_ms) not in done]
     frames = []
     for f in todo:
         lines = read_drop_lines(spark, f.path, LISTING_COLUMNS)
@@ -57,7 +62,7 @@ def load_listing_drops(spark: SparkSession, landing_dir: str, target: str, archi
     kept = raw.kept_listings(batch, order=raw.FILE_ORDER, extra=raw.FILE_ORDER)
     append_new_listing_keys(spark, kept, target)
     now = time.time_ns()
-    entries = [(f.name, f.path, now) for f, _ in frames]
+    entries = [(f.name, f.path, f.size, f.modified_ms, now) for f, _ in frames]
     spark.createDataFrame(entries, _MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(manifest)
     if archive_dir:
         for f, _ in frames:

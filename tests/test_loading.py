@@ -103,3 +103,28 @@ def test_raw_tables_and_views(spark, scratch, data_dir):
     df = spark.createDataFrame([("a", 1)], "k string, v int")
     loads.publish_views(spark, {"example_mart": df})
     assert spark.sql("SELECT sum(v) FROM example_mart").first()[0] == 1
+
+
+def test_resent_drop_loads_its_new_keys(spark, scratch):
+    land, target = f"{scratch}/landing", f"{scratch}/raw"
+    os.makedirs(land)
+    # Made-up rows; the corrected drop arrives under the name of the first one.
+    _write_csv(f"{land}/05_2020.csv", [{"listing_id": "1", "scraped_date": "2020-05-12", "price": "100"}])
+    assert loads.load_listing_drops(spark, land, target) == ["05_2020.csv"]
+    _write_csv(f"{land}/05_2020.csv", [{"listing_id": i, "scraped_date": "2020-05-12", "price": "7"} for i in ("1", "2")])
+    assert loads.load_listing_drops(spark, land, target) == ["05_2020.csv"]
+    assert {(r.listing_id, r.price) for r in spark.read.parquet(target).collect()} == {("1", "100"), ("2", "7")}
+    assert loads.load_listing_drops(spark, land, target) == []
+
+
+def test_line_breaks_inside_free_text(spark, scratch):
+    land, target = f"{scratch}/landing", f"{scratch}/raw"
+    os.makedirs(land)
+    # Made-up rows.
+    _write_csv(f"{land}/05_2020.csv", [
+        {"listing_id": "1", "scraped_date": "2020-05-12", "host_name": "Ann\nand Lee"},
+        {"listing_id": "2", "scraped_date": "2020-05-12"},
+    ])
+    loads.load_listing_drops(spark, land, target)
+    assert {(r.listing_id, r.line_no) for r in spark.read.parquet(target).collect()} == {("1", 1), ("2", 2)}
+    assert spark.read.parquet(target).where("listing_id = 1").first()["host_name"] == "Ann\nand Lee"
