@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCKS = 1024
+#: With more sources than this, Spark chooses how to join them.
+BROADCAST_SOURCES = 100_000
 
 
 @dataclass
@@ -119,11 +121,15 @@ def mix_sources(
     cuts = taken.groupBy("mixed", "whole").agg(F.max("place").alias("last"))
     cut = plan.join(
         cuts.select(F.col("mixed").alias("cut"), "last"), F.col("mixed").eqNullSafe(F.col("cut")), "left"
-    ).select(F.struct("mixed", "whole", F.coalesce("last", F.lit(-1)).alias("last")).alias("plan"))
+    ).select("mixed", "whole", F.coalesce("last", F.lit(-1)).alias("last"))
+    rows = cut.collect()  # one per source
+    few = docs.sparkSession.createDataFrame(rows, cut.schema).select(F.struct("*").alias("plan"))
+    if len(rows) <= BROADCAST_SOURCES:
+        few = F.broadcast(few)  # the documents stay where they are, however large one source is
 
     columns = [c for c in docs.columns if c.lower() not in ("epoch", "position")]
     packed = docs.select(F.struct(*columns).alias("doc"), source.alias("mixed"), block.alias("block"))
-    joined = packed.join(cut, F.col("mixed").eqNullSafe(F.col("plan.mixed")))
+    joined = packed.join(few, F.col("mixed").eqNullSafe(F.col("plan.mixed")))
     partly = _place(F.col("block"), F.col("mixed"), F.col("plan.whole"), seed) <= F.col("plan.last")
     times = F.col("plan.whole") + partly.cast("int")
     repeated = joined.where(times > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), times - 1)))
