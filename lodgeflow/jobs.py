@@ -155,6 +155,10 @@ class StoredWarehouse(Warehouse):
     def counts_raw(self) -> DataFrame:
         return self._read("raw/census_counts")
 
+    @cached_property
+    def medians_source(self) -> DataFrame:
+        return self._read("raw/census_medians_source")
+
     @cached_property
     def medians_raw(self) -> DataFrame:
         return self._read("raw/census_medians")
@@ -584,7 +588,7 @@ def approx_median_price_by_area_month(spark: SparkSession, folder: str) -> DataF
 
 def _scrape_source(folder: str) -> str:
     """The stream source for a folder: its listing_scrapes dataset as a file glob."""
-    return f"{folder.rstrip('/')}/{tables.SCRAPES}*.parquet"
+    return f"{folder.rstrip('/')}/{{{tables.SCRAPES}}}.parquet"
 
 
 def stream_ingest_listings(spark: SparkSession, folder: str) -> DataFrame:

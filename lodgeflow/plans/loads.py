@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from lodgeflow.operators.arrivals import MONTH_PARTITION, append_new_listing_keys, read_stored, stored_key_schema
 from lodgeflow.operators.skew import BUCKET_ROWS
 from lodgeflow.plans import analyses, layers, marts, raw, star
-from lodgeflow.schemas import LISTING_COLUMNS, LISTING_KEY
+from lodgeflow.schemas import CENSUS_KEY, LISTING_COLUMNS, LISTING_KEY
 from lodgeflow.sources import files
 from lodgeflow.sources.csv import read_drop_lines
 
@@ -89,7 +89,6 @@ def raw_table_schemas() -> dict[str, T.StructType]:
     """The five raw tables and their fixed schemas (keys are enforced by the loaders)."""
     from lodgeflow.schemas import (
         CENSUS_COUNT_COLUMNS,
-        CENSUS_KEY,
         CENSUS_MEDIAN_COLUMNS,
         listing_text_schema,
     )
@@ -160,28 +159,40 @@ def refresh_warehouse(spark: SparkSession, inputs, warehouse_dir: str) -> DataFr
     `inputs` is a `lodgeflow.jobs.Warehouse` over the source tables. Each
     layer is written and read back before the next is built, so every stage
     starts from stored tables (short lineage, recoverable after executor loss).
-    Returns one row per table with its row count.
+    A null or repeated key in a census table or the code list fails the build
+    before anything is written. Returns one row per table with its row count.
     """
     out = warehouse_dir.rstrip("/")
+    names: list[str] = []
+    raw.require_unique_key(inputs.counts_raw, CENSUS_KEY, "census counts")
+    raw.require_unique_key(inputs.medians_raw, CENSUS_KEY, "census medians")
+    raw.require_unique_key(inputs.area_codes, "lga_code", "area codes")
 
     def put(name: str, df: DataFrame, sort: list[str] | None = None) -> DataFrame:
         path = f"{out}/{name}"
         if sort:
             df = df.sortWithinPartitions(*sort)
         df.write.mode("overwrite").parquet(path)
+        names.append(name)
         return spark.read.parquet(path)
 
     raw_listing = put("raw/listing", inputs.kept)
-    put("raw/census_counts", inputs.counts_raw)
+    put("raw/listing_quarantine", raw.invalid_values(raw_listing))
+    counts = put("raw/census_counts", inputs.counts_raw)
+    put("raw/census_medians_source", inputs.medians_source)
     medians = put("raw/census_medians", inputs.medians_raw)
     codes = put("raw/area_codes", inputs.area_codes)
     suburbs = put("raw/suburbs", inputs.suburbs)
     bronze = put("bronze/listing", layers.bronze_listings(raw_listing.select(*LISTING_COLUMNS)), ["updated_at"])
+    put("bronze/area_codes", codes)
+    put("bronze/census_counts", counts)
+    put("bronze/census_medians", medians)
     b_suburbs = put("bronze/suburbs", layers.bronze_suburbs(suburbs))
     silver = put("silver/listing", layers.silver_listings(bronze, codes))
     hosts = put("silver/host", layers.silver_hosts(bronze, suburbs, codes))
     put("silver/listing_history", star.history_from_versions(bronze))
-    counts = spark.read.parquet(f"{out}/raw/census_counts")
+    put("gold/dim_listing", silver)
+    put("gold/dim_host", hosts)
     area = put("gold/dim_area", star.dim_area_wide(counts, medians, codes))
     pdim = put("gold/dim_property_type", star.type_dimension(bronze, "property_type", "property_id"))
     rdim = put("gold/dim_room_type", star.type_dimension(bronze, "room_type", "room_id"))
@@ -213,16 +224,6 @@ def refresh_warehouse(spark: SparkSession, inputs, warehouse_dir: str) -> DataFr
             "mart_host_neighbourhood": marts.host_neighbourhood_mart(hosts, fact),
         },
     )
-    names = [
-        "raw/listing", "raw/census_counts", "raw/census_medians", "raw/area_codes", "raw/suburbs",
-        "bronze/listing", "bronze/suburbs", "silver/listing", "silver/host", "silver/listing_history",
-        "gold/dim_area", "gold/dim_property_type", "gold/dim_room_type", "gold/dim_suburb", "gold/fact_listing",
-        "gold/mart_listing_neighbourhood", "gold/mart_property_type", "gold/mart_host_neighbourhood",
-        "gold/best_worst_areas", "silver/listing_corrected", "gold/listing_month_latest", "gold/host_month_latest",
-        "gold/dim_listing_latest", "gold/dim_host_latest", "gold/dim_property_type_corrected",
-        "gold/dim_room_type_corrected", "gold/fact_listing_corrected", "gold/mart_listing_neighbourhood_corrected",
-        "gold/mart_property_type_corrected", "gold/mart_host_neighbourhood_corrected",
-    ]
     parts = [spark.read.parquet(f"{out}/{n}").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), F.col("rows").cast("long")) for n in names]
     result = parts[0]
     for p in parts[1:]:

@@ -1,5 +1,6 @@
 """Drop-by-drop refresh and the full warehouse rebuild agree with one-pass builds."""
 
+import pytest
 from lodgeflow import jobs
 from compare import normalized
 from test_golden import CODES, KEYS, ROWS, SUBURBS
@@ -49,6 +50,7 @@ def test_stored_layers_give_the_same_marts(spark, tmp_path_factory):
         lambda w: marts.host_neighbourhood_mart(w.silver_hosts, w.fact),
         lambda w: analyses.mortgage_coverage(w.silver, w.area_wide),
         lambda w: w.mart_neighbourhood_corrected,
+        lambda w: w.area_wide_corrected,
         lambda w: marts.host_neighbourhood_mart_corrected(w.month_latest, w.host_month),
     ):
         a, b = build(stored), build(fresh)
@@ -64,3 +66,17 @@ def test_history_drop_by_drop_equals_one_pass(spark, tmp_path_factory):
     want = jobs.listing_history(spark, folder)
     cols = list(star.HISTORY_COLUMNS)
     assert normalized(got.select(*cols).collect()) == normalized(want.select(*cols).collect())
+
+
+def test_repeated_census_code_fails_before_anything_is_written(spark, tmp_path_factory):
+    import os
+
+    from lodgeflow.jobs import Warehouse
+    from lodgeflow.plans.loads import refresh_warehouse
+
+    inputs = Warehouse(spark, _folder(spark, tmp_path_factory))
+    inputs.counts_raw = inputs.counts_raw.union(inputs.counts_raw)
+    out = f"{tmp_path_factory.mktemp('rejected')}/warehouse"
+    with pytest.raises(ValueError, match="census counts"):
+        refresh_warehouse(spark, inputs, out)
+    assert not os.path.exists(out)
