@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgeflow.operators.skew import BUCKET_ROWS
-from lodgeflow.plans import analyses, approx, audits, layers, loads, marts, raw, refresh, star
+from lodgeflow.plans import analyses, approx, audits, housing, layers, loads, marts, raw, refresh, star
 from lodgeflow.schemas import CENSUS_COUNT_COLUMNS, CENSUS_KEY, CENSUS_MEDIAN_COLUMNS, LISTING_COLUMNS
 from lodgeflow.sources import tables
 from lodgeflow.streaming import ingest, live
@@ -557,6 +557,17 @@ def review_score_trends(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.review_score_trends(Warehouse(spark, folder).month_latest)
 
 
+def active_listing_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Each area's monthly active listings split into new, returned, stayed and moved ones, and those that left."""
+    return housing.active_listing_flows(Warehouse(spark, folder).month_latest)
+
+
+def short_let_income_vs_rent(spark: SparkSession, folder: str) -> DataFrame:
+    """What active listings earn in a month against the area's long-term rent, and their number per resident."""
+    w = Warehouse(spark, folder)
+    return housing.short_let_income_vs_rent(w.month_latest, w.counts_raw, w.medians_raw)
+
+
 def host_attribute_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Month-to-month changes of each host's name, superhost flag and neighbourhood."""
     return audits.host_attribute_changes(Warehouse(spark, folder).host_month)

@@ -103,3 +103,34 @@ def test_history_versions(spark, folder):
     h = jobs.listing_history(spark, folder).collect()
     assert len(h) == 6
     assert sum(1 for r in h if r.valid_to is None) == 4
+
+
+def test_active_listing_flows(spark, folder):
+    got = {(r.area, str(r.month)): tuple(r)[2:] for r in jobs.active_listing_flows(spark, folder).collect()}
+    assert got == {  # active, new, returned, stayed, moved in, moved out, lost
+        ("randwick", "2020-11-01"): (1, 1, 0, 0, 0, 0, 0),
+        ("randwick", "2020-12-01"): (3, 2, 0, 1, 0, 0, 0),
+        ("waverley", "2020-12-01"): (1, 1, 0, 0, 0, 0, 0),
+        ("randwick", "2021-01-01"): (0, 0, 0, 0, 0, 0, 3),
+        ("waverley", "2021-01-01"): (0, 0, 0, 0, 0, 0, 1),
+    }
+
+
+def test_short_let_income(spark, folder):
+    got = {(r.lga_code, str(r.month)): (r.active_listings, r.median_revenue) for r in jobs.short_let_income_vs_rent(spark, folder).collect()}
+    assert got == {("16550", "2020-11-01"): (1, 1000.0), ("16550", "2020-12-01"): (3, 2400.0), ("18050", "2020-12-01"): (1, 4500.0)}
+
+
+def test_rent_and_residents(spark):
+    import datetime
+
+    from lodgeflow.plans.housing import short_let_income_vs_rent
+
+    day = datetime.date(2020, 12, 1)
+    rows = [("1", day, "t", 0, 100), ("1", day, "t", 29, 100), ("1", day, "t", None, 5), ("1", day, "f", 0, 9), (None, day, "t", 0, 9), ("2", day, "t", 0, 1)]
+    rows = [(code and f"1000{code}", *rest) for code, *rest in rows]
+    latest = spark.createDataFrame(rows, "lga_code string, month date, has_availability string, availability_30 int, price int")
+    counts = spark.createDataFrame([("LGA10001", 6000)], "lga_code_2016 string, tot_p_p int")
+    medians = spark.createDataFrame([("LGA10001", 300), ("LGA10002", 0)], "lga_code_2016 string, median_rent_weekly int")
+    got = sorted(tuple(r) for r in short_let_income_vs_rent(latest, counts, medians).collect())
+    assert got == [("10001", day, 3, 1550.0, 1300.0, 1, 0.5), ("10002", day, 1, 30.0, None, None, None)]
