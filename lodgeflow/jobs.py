@@ -4,7 +4,8 @@ Each public function takes a SparkSession and the folder that holds the five
 input tables (`listing_scrapes`, `census_counts`, `census_medians`,
 `area_codes`, `suburb_areas`, one Parquet dataset each) and returns a lazy
 DataFrame. `Warehouse` wires the layers together once per folder so that the
-jobs share one definition of every intermediate table.
+jobs share one definition of every intermediate table. In place of a folder, jobs
+also take a `StoredWarehouse`, and then start from its deduplicated tables.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeflow.operators.skew import BUCKET_ROWS
 from lodgeflow.plans import analyses, approx, audits, housing, layers, loads, marts, raw, refresh, star
 from lodgeflow.schemas import CENSUS_COUNT_COLUMNS, CENSUS_KEY, CENSUS_MEDIAN_COLUMNS, LISTING_COLUMNS
 from lodgeflow.sources import tables
@@ -23,10 +23,6 @@ from lodgeflow.streaming import ingest, live
 class Warehouse:
     """The warehouse layers over one input folder, each built lazily and once."""
 
-    # Host joins of the marts split hot hosts explicitly only over stored layers,
-    # where counting rows per host is a cheap scan; see `marts.weighted_rows`.
-    bucket_rows: int | None = None
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -107,15 +103,11 @@ class Warehouse:
     # ------------------------------------------------------------ marts
     @cached_property
     def mart_neighbourhood(self) -> DataFrame:
-        return marts.listing_neighbourhood_mart(self.silver, self.silver_hosts, self.bucket_rows)
-
-    @cached_property
-    def corrected_rows(self) -> DataFrame:
-        return marts.corrected_rows(self.month_latest, self.host_month, self.bucket_rows)
+        return marts.listing_neighbourhood_mart(self.silver, self.silver_hosts)
 
     @cached_property
     def mart_neighbourhood_corrected(self) -> DataFrame:
-        return marts.listing_neighbourhood_mart_corrected(self.corrected_rows)
+        return marts.listing_neighbourhood_mart_corrected(self.month_latest, self.host_month)
 
 
 class StoredWarehouse(Warehouse):
@@ -126,8 +118,6 @@ class StoredWarehouse(Warehouse):
     warehouse runs at scale: one full load per drop, many cheap reads.
     """
 
-    bucket_rows = BUCKET_ROWS
-
     def __init__(self, spark: SparkSession, warehouse_dir: str):
         super().__init__(spark, warehouse_dir)
         self.root = warehouse_dir.rstrip("/")
@@ -196,59 +186,63 @@ class StoredWarehouse(Warehouse):
         return self._read("gold/host_month_latest")
 
 
+def _layers(spark: SparkSession, source: str | Warehouse) -> Warehouse:
+    return source if isinstance(source, Warehouse) else Warehouse(spark, source)
+
+
 # ---------------------------------------------------------------- loads
 
 
 def incremental_load_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Every drop loaded in file-name order; the first line per key wins."""
-    return Warehouse(spark, folder).kept
+    return _layers(spark, folder).kept
 
 
 def first_load_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that block the all-or-nothing first load of the May 2020 drop (empty when valid)."""
-    return raw.first_load_violations(Warehouse(spark, folder).lines)
+    return raw.first_load_violations(_layers(spark, folder).lines)
 
 
 def load_census_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Census counts as loaded into the raw layer, one row per area and count column; a null or repeated code fails."""
-    w = Warehouse(spark, folder)
+    w = _layers(spark, folder)
     counts = raw.require_unique_key(w.counts_raw, CENSUS_KEY, "census counts")
     return raw.long_fields(counts, (CENSUS_KEY,), CENSUS_COUNT_COLUMNS)
 
 
 def load_census_medians(spark: SparkSession, folder: str) -> DataFrame:
     """Census medians as loaded into the raw layer, every measure an int (averages rounded); a null or repeated code fails."""
-    return raw.require_unique_key(Warehouse(spark, folder).medians_raw, CENSUS_KEY, "census medians")
+    return raw.require_unique_key(_layers(spark, folder).medians_raw, CENSUS_KEY, "census medians")
 
 
 def load_area_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The area code list as loaded into the raw layer; a null or repeated code fails."""
-    return raw.require_unique_key(Warehouse(spark, folder).area_codes, "lga_code", "area codes")
+    return raw.require_unique_key(_layers(spark, folder).area_codes, "lga_code", "area codes")
 
 
 def load_suburbs(spark: SparkSession, folder: str) -> DataFrame:
     """The suburb-to-area map as one keyless load appends it."""
-    return Warehouse(spark, folder).suburbs
+    return _layers(spark, folder).suburbs
 
 
 def load_report_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """Per drop: lines read, rows kept by the keyed load and lines skipped as repeats or known keys."""
-    return raw.load_report(Warehouse(spark, folder).lines)
+    return raw.load_report(_layers(spark, folder).lines)
 
 
 def duplicate_scrape_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Listing keys on two or more lines, with line, version and file counts and the winning file."""
-    return raw.duplicate_keys(Warehouse(spark, folder).lines)
+    return raw.duplicate_keys(_layers(spark, folder).lines)
 
 
 def late_scrape_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per drop: lines scraped for another month, and whether a later month's drop landed first."""
-    return raw.late_scrapes(Warehouse(spark, folder).lines)
+    return raw.late_scrapes(_layers(spark, folder).lines)
 
 
 def validate_listing_values(spark: SparkSession, folder: str) -> DataFrame:
     """Staged values the typed layers cannot read, so a bad drop is found before a build fails on it."""
-    return raw.invalid_values(Warehouse(spark, folder).kept)
+    return raw.invalid_values(_layers(spark, folder).kept)
 
 
 # ---------------------------------------------------------------- bronze and silver
@@ -256,17 +250,17 @@ def validate_listing_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Kept raw rows with an MD5 transaction id and the scrape date as a date."""
-    return Warehouse(spark, folder).bronze
+    return _layers(spark, folder).bronze
 
 
 def bronze_suburbs(spark: SparkSession, folder: str) -> DataFrame:
     """The suburb map numbered by name, ids padded with the digit 1 as the legacy table does."""
-    return layers.bronze_suburbs(Warehouse(spark, folder).suburbs)
+    return layers.bronze_suburbs(_layers(spark, folder).suburbs)
 
 
 def bronze_suburbs_corrected(spark: SparkSession, folder: str) -> DataFrame:
     """The suburb map numbered by name with unique zero-padded ids."""
-    return layers.bronze_suburbs(Warehouse(spark, folder).suburbs, corrected=True)
+    return layers.bronze_suburbs(_layers(spark, folder).suburbs, corrected=True)
 
 
 def bronze_area_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,18 +280,18 @@ def bronze_census_medians(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Typed, lower-cased listing observations with their area code (legacy score rules)."""
-    return Warehouse(spark, folder).silver
+    return _layers(spark, folder).silver
 
 
 def silver_listings_corrected(spark: SparkSession, folder: str) -> DataFrame:
     """Silver listings with each score from its own column, missing scores null, one code per name."""
-    w = Warehouse(spark, folder)
+    w = _layers(spark, folder)
     return layers.silver_listings(w.bronze, w.area_codes, corrected=True)
 
 
 def silver_hosts(spark: SparkSession, folder: str) -> DataFrame:
     """One cleaned host row per kept listing row, neighbourhood resolved to an area (legacy fan-out kept)."""
-    return Warehouse(spark, folder).silver_hosts
+    return _layers(spark, folder).silver_hosts
 
 
 # ---------------------------------------------------------------- star
@@ -305,79 +299,79 @@ def silver_hosts(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_area(spark: SparkSession, folder: str) -> DataFrame:
     """Census counts and medians per census area with its lower-cased name, one row per area and field."""
-    return star.dim_area_long(Warehouse(spark, folder).area_wide)
+    return star.dim_area_long(_layers(spark, folder).area_wide)
 
 
 def dim_area_corrected(spark: SparkSession, folder: str) -> DataFrame:
     """The area dimension with the two census averages kept to two decimals."""
-    return star.dim_area_long(Warehouse(spark, folder).area_wide_corrected, corrected=True)
+    return star.dim_area_long(_layers(spark, folder).area_wide_corrected, corrected=True)
 
 
 def dim_property_type(spark: SparkSession, folder: str) -> DataFrame:
     """Dense ids per distinct property-type spelling (legacy: case variants get separate ids)."""
-    return Warehouse(spark, folder).type_dim("property_type", "property_id")
+    return _layers(spark, folder).type_dim("property_type", "property_id")
 
 
 def dim_property_type_corrected(spark: SparkSession, folder: str) -> DataFrame:
     """Dense ids per lower-cased property type."""
-    return Warehouse(spark, folder).type_dim("property_type", "property_id", corrected=True)
+    return _layers(spark, folder).type_dim("property_type", "property_id", corrected=True)
 
 
 def dim_room_type(spark: SparkSession, folder: str) -> DataFrame:
     """Dense ids per distinct room-type spelling (legacy)."""
-    return Warehouse(spark, folder).type_dim("room_type", "room_id")
+    return _layers(spark, folder).type_dim("room_type", "room_id")
 
 
 def dim_room_type_corrected(spark: SparkSession, folder: str) -> DataFrame:
     """Dense ids per lower-cased room type."""
-    return Warehouse(spark, folder).type_dim("room_type", "room_id", corrected=True)
+    return _layers(spark, folder).type_dim("room_type", "room_id", corrected=True)
 
 
 def dim_suburb(spark: SparkSession, folder: str) -> DataFrame:
     """Numbered suburb rows with their area code and lower-cased names."""
-    w = Warehouse(spark, folder)
+    w = _layers(spark, folder)
     return star.dim_suburb(layers.bronze_suburbs(w.suburbs), w.area_codes)
 
 
 def dim_host(spark: SparkSession, folder: str) -> DataFrame:
     """The legacy host dimension: the silver host rows, one per observation."""
-    return Warehouse(spark, folder).silver_hosts
+    return _layers(spark, folder).silver_hosts
 
 
 def dim_listing(spark: SparkSession, folder: str) -> DataFrame:
     """The legacy listing dimension: the silver listing rows, one per observation."""
-    return Warehouse(spark, folder).silver
+    return _layers(spark, folder).silver
 
 
 def dim_host_latest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per host: its newest observation, cleaned, neighbourhood resolved once."""
-    w = Warehouse(spark, folder)
+    w = _layers(spark, folder)
     return star.dim_host_latest(w.bronze, w.suburbs, w.area_codes)
 
 
 def dim_listing_latest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per listing: its newest typed observation."""
-    return star.dim_listing_latest(Warehouse(spark, folder).silver_corrected_dated)
+    return star.dim_listing_latest(_layers(spark, folder).silver_corrected_dated)
 
 
 def listing_month_latest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per listing and month: the newest scrape that month."""
-    return Warehouse(spark, folder).month_latest
+    return _layers(spark, folder).month_latest
 
 
 def host_month_latest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per host and month: the host's newest cleaned observation that month."""
-    return Warehouse(spark, folder).host_month
+    return _layers(spark, folder).host_month
 
 
 def fact_listing(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct monthly listing facts with type ids (legacy: case variants multiply rows)."""
-    return Warehouse(spark, folder).fact
+    return _layers(spark, folder).fact
 
 
 def fact_listing_corrected(spark: SparkSession, folder: str) -> DataFrame:
     """One fact per listing and month with one id per lower-cased type."""
-    w = Warehouse(spark, folder)
+    w = _layers(spark, folder)
     return star.fact_listing_corrected(
         w.month_latest,
         w.type_dim("property_type", "property_id", corrected=True),
@@ -387,7 +381,7 @@ def fact_listing_corrected(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_history(spark: SparkSession, folder: str) -> DataFrame:
     """Type-2 history: one version per listing and scrape date, the newest one open."""
-    return star.history_from_versions(Warehouse(spark, folder).bronze)
+    return star.history_from_versions(_layers(spark, folder).bronze)
 
 
 # ---------------------------------------------------------------- marts
@@ -395,34 +389,35 @@ def listing_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_listing_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly activity, price, host and revenue measures per listing neighbourhood (legacy rules)."""
-    return Warehouse(spark, folder).mart_neighbourhood
+    return _layers(spark, folder).mart_neighbourhood
 
 
 def mart_listing_neighbourhood_corrected(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly neighbourhood measures without host fan-out, in date order."""
-    return Warehouse(spark, folder).mart_neighbourhood_corrected
+    return _layers(spark, folder).mart_neighbourhood_corrected
 
 
 def mart_property_type(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly measures per property type, room type and capacity (legacy rules)."""
-    w = Warehouse(spark, folder)
+    w = _layers(spark, folder)
     return marts.property_type_mart(w.silver, w.silver_hosts)
 
 
 def mart_property_type_corrected(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly property-type measures under the corrected rules, with percent changes."""
-    return marts.property_type_mart_corrected(Warehouse(spark, folder).corrected_rows)
+    w = _layers(spark, folder)
+    return marts.property_type_mart_corrected(w.month_latest, w.host_month)
 
 
 def mart_host_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly distinct hosts and summed nightly prices per host neighbourhood (legacy rules)."""
-    w = Warehouse(spark, folder)
+    w = _layers(spark, folder)
     return marts.host_neighbourhood_mart(w.silver_hosts, w.fact)
 
 
 def mart_host_neighbourhood_corrected(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly distinct hosts and stay-based revenue per host neighbourhood."""
-    w = Warehouse(spark, folder)
+    w = _layers(spark, folder)
     return marts.host_neighbourhood_mart_corrected(w.month_latest, w.host_month)
 
 
@@ -431,88 +426,88 @@ def mart_host_neighbourhood_corrected(spark: SparkSession, folder: str) -> DataF
 
 def area_revenue_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Total revenue per neighbourhood since April 2020 (text month order), ranked from both ends."""
-    return analyses.area_revenue_ranks(Warehouse(spark, folder).mart_neighbourhood)
+    return analyses.area_revenue_ranks(_layers(spark, folder).mart_neighbourhood)
 
 
 def best_worst_areas(spark: SparkSession, folder: str) -> DataFrame:
     """Census profile of the three highest and lowest revenue areas."""
-    w = Warehouse(spark, folder)
+    w = _layers(spark, folder)
     return analyses.best_worst_areas(analyses.area_revenue_ranks(w.mart_neighbourhood), star.dim_area_long(w.area_wide))
 
 
 def best_worst_areas_corrected(spark: SparkSession, folder: str) -> DataFrame:
     """Census profile of the top and bottom three areas by corrected revenue since April 2020."""
-    w = Warehouse(spark, folder)
+    w = _layers(spark, folder)
     ranks = analyses.area_revenue_ranks(w.mart_neighbourhood_corrected, corrected=True)
     return analyses.best_worst_areas(ranks, star.dim_area_long(w.area_wide))
 
 
 def age_revenue_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Correlation of monthly neighbourhood revenue with the area's median age."""
-    w = Warehouse(spark, folder)
+    w = _layers(spark, folder)
     return analyses.census_correlations(w.mart_neighbourhood, w.area_wide, analyses.CORRELATED[:1])
 
 
 def census_revenue_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Correlations of monthly neighbourhood revenue with median age, mortgage, income and rent."""
-    w = Warehouse(spark, folder)
+    w = _layers(spark, folder)
     return analyses.census_correlations(w.mart_neighbourhood, w.area_wide)
 
 
 def census_revenue_correlations_corrected(spark: SparkSession, folder: str) -> DataFrame:
     """The four census correlations over the corrected neighbourhood mart."""
-    w = Warehouse(spark, folder)
+    w = _layers(spark, folder)
     return analyses.census_correlations(w.mart_neighbourhood_corrected, w.area_wide)
 
 
 def top_areas_by_revenue_per_listing(spark: SparkSession, folder: str) -> DataFrame:
     """The five neighbourhoods with most revenue per active listing (a null ratio ranks first)."""
-    return analyses.top_areas_by_revenue_per_listing(Warehouse(spark, folder).mart_neighbourhood)
+    return analyses.top_areas_by_revenue_per_listing(_layers(spark, folder).mart_neighbourhood)
 
 
 def stays_in_top_areas(spark: SparkSession, folder: str) -> DataFrame:
     """Total stays per type and capacity within the five top revenue-per-listing areas."""
-    w = Warehouse(spark, folder)
+    w = _layers(spark, folder)
     top = analyses.top_areas_by_revenue_per_listing(w.mart_neighbourhood)
     return analyses.stays_in_areas(w.silver, top)
 
 
 def stays_in_top_areas_corrected(spark: SparkSession, folder: str) -> DataFrame:
     """Stays per type and capacity in the corrected top five areas, one row per listing and month."""
-    w = Warehouse(spark, folder)
+    w = _layers(spark, folder)
     top = analyses.top_areas_by_revenue_per_listing(w.mart_neighbourhood_corrected, nulls_first=False)
     return analyses.stays_in_areas(w.month_latest, top)
 
 
 def host_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Multi-listing hosts concentrated in one area or spread across areas (legacy counting)."""
-    return analyses.host_concentration(Warehouse(spark, folder).silver)
+    return analyses.host_concentration(_layers(spark, folder).silver)
 
 
 def host_concentration_corrected(spark: SparkSession, folder: str) -> DataFrame:
     """Multi-listing hosts by area concentration, each listing once, hosts without area 'Unknown'."""
-    return analyses.host_concentration_corrected(Warehouse(spark, folder).month_latest)
+    return analyses.host_concentration_corrected(_layers(spark, folder).month_latest)
 
 
 def host_total(spark: SparkSession, folder: str) -> DataFrame:
     """Number of distinct hosts with a listing observation."""
-    return analyses.host_total(Warehouse(spark, folder).silver)
+    return analyses.host_total(_layers(spark, folder).silver)
 
 
 def host_portfolio(spark: SparkSession, folder: str) -> DataFrame:
     """Per host: listings, areas, months, rows and active rows."""
-    return analyses.host_portfolio(Warehouse(spark, folder).silver)
+    return analyses.host_portfolio(_layers(spark, folder).silver)
 
 
 def mortgage_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The area whose once-observed listings most often earn a year of median mortgage (legacy rules)."""
-    w = Warehouse(spark, folder)
+    w = _layers(spark, folder)
     return analyses.mortgage_coverage(w.silver, w.area_wide)
 
 
 def mortgage_coverage_corrected(spark: SparkSession, folder: str) -> DataFrame:
     """The area whose single-listing hosts most often cover a year of mortgage from last-12-month revenue."""
-    w = Warehouse(spark, folder)
+    w = _layers(spark, folder)
     return analyses.mortgage_coverage_corrected(w.month_latest, w.area_wide)
 
 
@@ -521,76 +516,76 @@ def mortgage_coverage_corrected(spark: SparkSession, folder: str) -> DataFrame:
 
 def host_area_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Each host neighbourhood text with the area and code it resolves to."""
-    w = Warehouse(spark, folder)
+    w = _layers(spark, folder)
     return audits.host_area_resolution(w.kept, w.suburbs, w.area_codes)
 
 
 def listing_area_match(spark: SparkSession, folder: str) -> DataFrame:
     """Each listing neighbourhood text with its area code, exposing names that do not match."""
-    w = Warehouse(spark, folder)
+    w = _layers(spark, folder)
     return audits.listing_area_match(w.kept, w.area_codes)
 
 
 def census_code_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Area codes across the code list and both census tables, flagging where each is missing."""
-    w = Warehouse(spark, folder)
+    w = _layers(spark, folder)
     return audits.census_code_coverage(w.area_codes, w.counts_raw, w.medians_raw)
 
 
 def category_case_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Property and room types spelt differently only in letter case."""
-    return audits.category_case_variants(Warehouse(spark, folder).kept)
+    return audits.category_case_variants(_layers(spark, folder).kept)
 
 
 def listings_changing_area(spark: SparkSession, folder: str) -> DataFrame:
     """Listings observed under two or more area codes."""
-    return audits.listings_changing_area(Warehouse(spark, folder).silver)
+    return audits.listings_changing_area(_layers(spark, folder).silver)
 
 
 def suburbs_in_several_areas(spark: SparkSession, folder: str) -> DataFrame:
     """Suburb names listed under two or more areas, with the area a host resolves to."""
-    return audits.suburbs_in_several_areas(Warehouse(spark, folder).suburbs)
+    return audits.suburbs_in_several_areas(_layers(spark, folder).suburbs)
 
 
 def review_score_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly mean review scores per neighbourhood, with the rating's change from the previous month."""
-    return analyses.review_score_trends(Warehouse(spark, folder).month_latest)
+    return analyses.review_score_trends(_layers(spark, folder).month_latest)
 
 
 def active_listing_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Each area's monthly active listings split into new, returned, stayed and moved ones, and those that left."""
-    return housing.active_listing_flows(Warehouse(spark, folder).month_latest)
+    return housing.active_listing_flows(_layers(spark, folder).month_latest)
 
 
 def short_let_income_vs_rent(spark: SparkSession, folder: str) -> DataFrame:
     """What active listings earn in a month against the area's long-term rent, and their number per resident."""
-    w = Warehouse(spark, folder)
+    w = _layers(spark, folder)
     return housing.short_let_income_vs_rent(w.month_latest, w.counts_raw, w.medians_raw)
 
 
 def host_attribute_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Month-to-month changes of each host's name, superhost flag and neighbourhood."""
-    return audits.host_attribute_changes(Warehouse(spark, folder).host_month)
+    return audits.host_attribute_changes(_layers(spark, folder).host_month)
 
 
 def placeholder_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Kept rows priced at the placeholder 9999, per drop and area."""
-    return audits.placeholder_prices(Warehouse(spark, folder).kept)
+    return audits.placeholder_prices(_layers(spark, folder).kept)
 
 
 def approx_host_total(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct hosts (HyperLogLog++, within 2%)."""
-    return approx.approx_host_total(Warehouse(spark, folder).silver)
+    return approx.approx_host_total(_layers(spark, folder).silver)
 
 
 def approx_distinct_hosts_by_area_month(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct hosts per neighbourhood and month for dashboards."""
-    return approx.approx_distinct_hosts_by_area_month(Warehouse(spark, folder).silver)
+    return approx.approx_distinct_hosts_by_area_month(_layers(spark, folder).silver)
 
 
 def approx_median_price_by_area_month(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median active price per neighbourhood and month."""
-    return approx.approx_median_price_by_area_month(Warehouse(spark, folder).silver)
+    return approx.approx_median_price_by_area_month(_layers(spark, folder).silver)
 
 
 
@@ -617,7 +612,7 @@ def stream_listing_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_neighbourhood_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Corrected neighbourhood mart kept current from the ingest stream."""
-    w = Warehouse(spark, folder)
+    w = _layers(spark, folder)
     work = tables.new_work_dir(spark, "stream-mart")
     return live.run_neighbourhood_mart_stream(spark, _scrape_source(folder), w.suburbs, w.area_codes, work)
 
@@ -632,11 +627,11 @@ def stream_active_listings_by_area_month(spark: SparkSession, folder: str) -> Da
 
 def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Apply drops one at a time, refreshing only touched months of the corrected mart."""
-    w = Warehouse(spark, folder)
+    w = _layers(spark, folder)
     work = tables.new_work_dir(spark, "mart-refresh")
     return refresh.apply_drops_one_by_one(spark, w.lines, w.suburbs, w.area_codes, work)
 
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild every warehouse layer into a fresh folder; one row per table with its row count."""
-    return loads.refresh_warehouse(spark, Warehouse(spark, folder), tables.new_work_dir(spark, "warehouse"))
+    return loads.refresh_warehouse(spark, _layers(spark, folder), tables.new_work_dir(spark, "warehouse"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodgeflow.operators.arrivals import MONTH_PARTITION, append_new_listing_keys, read_stored, stored_key_schema
-from lodgeflow.operators.skew import BUCKET_ROWS
 from lodgeflow.plans import analyses, layers, marts, raw, star
 from lodgeflow.schemas import CENSUS_KEY, LISTING_COLUMNS, LISTING_KEY
 from lodgeflow.sources import files
@@ -198,8 +197,8 @@ def refresh_warehouse(spark: SparkSession, inputs, warehouse_dir: str) -> DataFr
     rdim = put("gold/dim_room_type", star.type_dimension(bronze, "room_type", "room_id"))
     put("gold/dim_suburb", star.dim_suburb(b_suburbs, codes))
     fact = put("gold/fact_listing", star.fact_listing(silver, pdim, rdim), ["listing_id"])
-    mart_n = put("gold/mart_listing_neighbourhood", marts.listing_neighbourhood_mart(silver, hosts, BUCKET_ROWS))
-    put("gold/mart_property_type", marts.property_type_mart(silver, hosts, BUCKET_ROWS))
+    mart_n = put("gold/mart_listing_neighbourhood", marts.listing_neighbourhood_mart(silver, hosts))
+    put("gold/mart_property_type", marts.property_type_mart(silver, hosts))
     put("gold/mart_host_neighbourhood", marts.host_neighbourhood_mart(hosts, fact))
     put("gold/best_worst_areas", analyses.best_worst_areas(analyses.area_revenue_ranks(mart_n), star.dim_area_long(area)))
     # The corrected layer: one row per listing and month, one host row per month.
@@ -211,9 +210,8 @@ def refresh_warehouse(spark: SparkSession, inputs, warehouse_dir: str) -> DataFr
     pdim_c = put("gold/dim_property_type_corrected", star.type_dimension(bronze, "property_type", "property_id", True))
     rdim_c = put("gold/dim_room_type_corrected", star.type_dimension(bronze, "room_type", "room_id", True))
     put("gold/fact_listing_corrected", star.fact_listing_corrected(month_latest, pdim_c, rdim_c), ["listing_id"])
-    rows_c = marts.corrected_rows(month_latest, host_month, BUCKET_ROWS)
-    put("gold/mart_listing_neighbourhood_corrected", marts.listing_neighbourhood_mart_corrected(rows_c))
-    put("gold/mart_property_type_corrected", marts.property_type_mart_corrected(rows_c))
+    put("gold/mart_listing_neighbourhood_corrected", marts.listing_neighbourhood_mart_corrected(month_latest, host_month))
+    put("gold/mart_property_type_corrected", marts.property_type_mart_corrected(month_latest, host_month))
     put("gold/mart_host_neighbourhood_corrected", marts.host_neighbourhood_mart_corrected(month_latest, host_month))
     # The legacy marts are also published as views over the stored dimensions.
     publish_views(

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.dates import month_label
@@ -24,7 +24,6 @@ from lodgeflow.functions.numbers import (
     pct_change_decimal,
     pct_change_truncated,
 )
-from lodgeflow.operators.skew import hot_rows, skew_join
 from lodgeflow.schemas import ACTIVE
 
 NEIGHBOURHOOD_KEYS = ("listing_neighbourhood", "lga_code", "month_year")
@@ -51,45 +50,44 @@ def host_weights(silver_hosts: DataFrame) -> DataFrame:
     )
 
 
-def weighted_rows(silver: DataFrame, weights: DataFrame, bucket_rows: int | None = None) -> DataFrame:
-    """Listing rows with their host weights; a host without rows weighs 1 and 0.
+def _per_host(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Listing rows summed per group, host, activity and price.
 
-    With `bucket_rows`, hosts whose weight w (their host rows, one per kept listing
-    row, so also a bound on their listing rows) exceeds it are split over many join
-    tasks. This reads the weights twice, so it suits stored layers; without it,
-    adaptive execution broadcasts small weights and splits skewed join partitions.
+    This comes before the join with host values, so a host with a large share of
+    all rows meets it as few rows.
     """
-    if bucket_rows is None:
-        out = silver.join(weights, "host_id", "left")
-    else:
-        out = skew_join(silver, weights, ["host_id"], hot_rows(weights, "w", bucket_rows), "left")
+    return rows.groupBy(*keys, "host_id", F.coalesce(F.col("has_availability") == F.lit(ACTIVE), F.lit(False)).alias("active"), "price").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.lit(30) - F.col("availability_30")).alias("stays"),
+        F.sum("review_scores_rating").alias("rating"),
+        F.count("review_scores_rating").alias("rated"),
+    )
+
+
+def weighted_groups(silver: DataFrame, weights: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Summed listing rows with their host weights; a host without rows weighs 1 and 0."""
+    out = _per_host(silver.withColumnRenamed("date", "month_year"), keys).join(weights, "host_id", "left")
     return out.withColumns({"w": F.coalesce("w", F.lit(1)).cast("long"), "s": F.coalesce("s", F.lit(0)).cast("long")})
 
 
-def _measures(rows: DataFrame, keys: Sequence[str], corrected: bool) -> DataFrame:
-    active = F.col("has_availability") == F.lit(ACTIVE)
-    w = F.col("w")
-    price = F.col("price")
-    rating = F.col("review_scores_rating")
-    stays = F.lit(30) - F.col("availability_30")
-    if corrected:
-        superhosts = F.count_distinct(F.when(F.col("host_is_superhost") == F.lit(ACTIVE), F.col("host_id")))
-    else:
-        superhosts = F.sum("s")
-    g = rows.groupBy(*keys).agg(
-        F.sum(F.when(active, w).otherwise(0)).cast("long").alias("active_listings"),
-        F.sum(w).cast("long").alias("total_listings"),
+def _measures(groups: DataFrame, keys: Sequence[str], superhosts: Column) -> DataFrame:
+    """Measures per `keys` from rows of `_per_host` with a weight `w`."""
+    active, price, w = F.col("active"), F.col("price"), F.col("w")
+    rows, stays = w * F.col("n"), w * F.col("stays")
+    g = groups.groupBy(*keys).agg(
+        F.sum(F.when(active, rows).otherwise(0)).cast("long").alias("active_listings"),
+        F.sum(rows).cast("long").alias("total_listings"),
         F.min(F.when(active, price)).alias("min_price"),
         F.max(F.when(active, price)).alias("max_price"),
-        F.percentile(F.when(active, price), F.lit(0.5), w).alias("median_price"),
-        F.sum(F.when(active, price * w)).alias("_price_sum"),
-        F.sum(F.when(active & price.isNotNull(), w)).alias("_price_n"),
+        F.percentile(F.when(active, price), F.lit(0.5), rows).alias("median_price"),
+        F.sum(F.when(active, price * rows)).alias("_price_sum"),
+        F.sum(F.when(active & price.isNotNull(), rows)).alias("_price_n"),
         F.count_distinct("host_id").alias("distinct_hosts"),
         superhosts.alias("_superhosts"),
-        F.sum(F.when(active, rating * w)).alias("_rating_sum"),
-        F.sum(F.when(active & rating.isNotNull(), w)).alias("_rating_n"),
-        F.sum(F.when(active, w * stays).otherwise(0)).cast("long").alias("total_stays"),
-        F.sum(F.when(active, w * stays * price).otherwise(0)).alias("_revenue"),
+        F.sum(F.when(active, F.col("rating") * w)).alias("_rating_sum"),
+        F.sum(F.when(active & (F.col("rated") > 0), F.col("rated") * w)).alias("_rating_n"),
+        F.sum(F.when(active, stays).otherwise(0)).cast("long").alias("total_stays"),
+        F.sum(F.when(active, stays * price).otherwise(0)).alias("_revenue"),
     )
     return g.select(
         *keys,
@@ -141,15 +139,15 @@ def _with_previous(m: DataFrame, part: Sequence[str], order, null_keys_blank: Se
 # ---------------------------------------------------------------- legacy rules
 
 
-def listing_neighbourhood_mart(silver: DataFrame, silver_hosts: DataFrame, bucket_rows: int | None = None) -> DataFrame:
+def listing_neighbourhood_mart(silver: DataFrame, silver_hosts: DataFrame) -> DataFrame:
     """Monthly measures per listing neighbourhood, area code and MM/YYYY month.
 
     Legacy rules: host fan-out weights, previous month in text order
     of MM/YYYY, and whole-number percent changes that are 0 without a usable
     previous value.
     """
-    rows = weighted_rows(silver.withColumnRenamed("date", "month_year"), host_weights(silver_hosts), bucket_rows)
-    m = _measures(rows, NEIGHBOURHOOD_KEYS, corrected=False)
+    groups = weighted_groups(silver, host_weights(silver_hosts), NEIGHBOURHOOD_KEYS)
+    m = _measures(groups, NEIGHBOURHOOD_KEYS, F.sum(F.col("s") * F.col("n")))
     m = _with_previous(m, ["listing_neighbourhood"], ["month_year", "lga_code"])
     return m.select(
         *NEIGHBOURHOOD_KEYS,
@@ -162,14 +160,14 @@ def listing_neighbourhood_mart(silver: DataFrame, silver_hosts: DataFrame, bucke
     )
 
 
-def property_type_mart(silver: DataFrame, silver_hosts: DataFrame, bucket_rows: int | None = None) -> DataFrame:
+def property_type_mart(silver: DataFrame, silver_hosts: DataFrame) -> DataFrame:
     """Monthly measures per property type, room type and capacity (legacy rules).
 
     A group with a null key gets null previous values, and no percent change
     or active count is output.
     """
-    rows = weighted_rows(silver.withColumnRenamed("date", "month_year"), host_weights(silver_hosts), bucket_rows)
-    m = _measures(rows, PROPERTY_KEYS, corrected=False)
+    groups = weighted_groups(silver, host_weights(silver_hosts), PROPERTY_KEYS)
+    m = _measures(groups, PROPERTY_KEYS, F.sum(F.col("s") * F.col("n")))
     m = _with_previous(m, PROPERTY_KEYS[:3], ["month_year"], null_keys_blank=PROPERTY_KEYS[:3])
     return m.select(*PROPERTY_KEYS, *PROFILE, "prev_active_listings", "prev_inactive_listings", *VOLUME)
 
@@ -200,28 +198,23 @@ def host_neighbourhood_mart(silver_hosts: DataFrame, fact: DataFrame) -> DataFra
 # ---------------------------------------------------------------- corrected
 
 
-def corrected_rows(month_latest: DataFrame, host_month: DataFrame, bucket_rows: int | None = None) -> DataFrame:
-    """One row per listing and month, with the host's superhost flag that month (w = 1).
-
-    With `bucket_rows`, listings are first counted per host and month (a map-side
-    combined aggregation, cheap over a stored table) and a host with more listings
-    in a month than that is split over many join tasks.
-    """
+def _measures_corrected(month_latest: DataFrame, host_month: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Measures per `keys` and month: each listing once, with its host's superhost flag of that month."""
+    keys = (*keys, "month")
     flags = host_month.select("host_id", "month", "host_is_superhost")
-    if bucket_rows is None:
-        rows = month_latest.join(flags, ["host_id", "month"], "left")
-    else:
-        per_key = month_latest.groupBy("host_id", "month").agg(F.count(F.lit(1)).alias("_n"))
-        hot_keys = F.broadcast(hot_rows(per_key, "_n", bucket_rows).drop("_n"))
-        hot = flags.join(hot_keys, ["host_id", "month"], "left_semi")
-        rows = skew_join(month_latest, flags, ["host_id", "month"], hot, "left")
-    return rows.withColumns({"w": F.lit(1).cast("long"), "month_year": F.col("date")})
+    groups = _per_host(month_latest.withColumnRenamed("date", "month_year"), keys).join(flags, ["host_id", "month"], "left")
+    superhosts = F.count_distinct(F.when(F.col("host_is_superhost") == F.lit(ACTIVE), F.col("host_id")))
+    return _measures(groups.withColumn("w", F.lit(1).cast("long")), keys, superhosts)
 
 
-def listing_neighbourhood_mart_corrected(rows: DataFrame) -> DataFrame:
+def neighbourhood_measures_corrected(month_latest: DataFrame, host_month: DataFrame) -> DataFrame:
+    """The per-month corrected measures before previous-month values are attached."""
+    return _measures_corrected(month_latest, host_month, NEIGHBOURHOOD_KEYS)
+
+
+def listing_neighbourhood_mart_corrected(month_latest: DataFrame, host_month: DataFrame) -> DataFrame:
     """Monthly neighbourhood measures: no fan-out, true month order, decimal percent changes."""
-    m = _measures(rows, (*NEIGHBOURHOOD_KEYS, "month"), corrected=True)
-    return finish_neighbourhood_corrected(m)
+    return finish_neighbourhood_corrected(neighbourhood_measures_corrected(month_latest, host_month))
 
 
 def finish_neighbourhood_corrected(m: DataFrame) -> DataFrame:
@@ -238,13 +231,9 @@ def finish_neighbourhood_corrected(m: DataFrame) -> DataFrame:
     )
 
 
-def neighbourhood_measures_corrected(rows: DataFrame) -> DataFrame:
-    """The per-month corrected measures before previous-month values are attached."""
-    return _measures(rows, (*NEIGHBOURHOOD_KEYS, "month"), corrected=True)
-
-
-def property_type_mart_corrected(rows: DataFrame) -> DataFrame:
-    m = _measures(rows, (*PROPERTY_KEYS, "month"), corrected=True)
+def property_type_mart_corrected(month_latest: DataFrame, host_month: DataFrame) -> DataFrame:
+    """Monthly property-type measures: each listing once, true month order, decimal percent changes."""
+    m = _measures_corrected(month_latest, host_month, PROPERTY_KEYS)
     m = _with_previous(m, PROPERTY_KEYS[:3], ["month"], null_keys_blank=PROPERTY_KEYS[:3])
     return m.select(
         *PROPERTY_KEYS,

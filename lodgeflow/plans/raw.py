@@ -142,25 +142,23 @@ def load_report(lines: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(lines: DataFrame) -> DataFrame:
-    """Keys on two or more lines: line, version and file counts, and the winning file."""
+    """Keys on two or more lines: line, version and file counts, and the winning file.
+
+    Lines are compared by a 128-bit hash of their staged values, so none of their
+    text is shuffled.
+    """
     staged = stage_listing_lines(lines, extra=FILE_ORDER)
-    content = F.struct(*[F.col(c) for c in LISTING_COLUMNS])
+    values = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in LISTING_COLUMNS]
     return (
-        staged.groupBy(*LISTING_KEY)
+        staged.select(*LISTING_KEY, *FILE_ORDER, F.unhex(F.md5(F.concat(*values))).alias("_content"))
+        .groupBy(*LISTING_KEY)
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.count_distinct(content).alias("versions"),
-            F.count_distinct("source_file").alias("files"),
-            F.min(F.struct("source_file", "line_no")).alias("_first"),
-        )
-        .filter(F.col("lines") >= 2)
-        .select(
-            *LISTING_KEY,
-            F.col("lines").cast("long"),
-            F.col("versions").cast("long"),
-            F.col("files").cast("long"),
-            F.col("_first.source_file").alias("first_file"),
+            F.size(F.collect_set("_content")).cast("long").alias("versions"),
+            F.size(F.collect_set("source_file")).cast("long").alias("files"),
+            F.min_by("source_file", F.struct(*FILE_ORDER)).alias("first_file"),
         )
+        .where("lines >= 2")
     )
 
 
@@ -174,15 +172,17 @@ def late_scrapes(lines: DataFrame) -> DataFrame:
         ).alias("off_month_lines"),
         F.min("arrived_at").alias("arrived_at"),
     )
-    per_file = per_file.withColumn("_m", F.year(month) * 12 + F.month(month))
-    # One row per drop file: a global window over this small table is cheap.
-    later = Window.orderBy("_m").rangeBetween(1, Window.unboundedFollowing)
-    return per_file.select(
+    per_file = per_file.withColumn("_month", month)
+    # At most one row per calendar month, whose window looks at later months only.
+    later = Window.orderBy(F.col("_month").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    first_later = per_file.where("_month is not null").groupBy("_month").agg(F.min("arrived_at").alias("_first"))
+    first_later = first_later.select("_month", F.min("_first").over(later).alias("_first_later"))
+    return per_file.join(first_later, "_month", "left").select(
         "source_file",
         F.col("lines").cast("long"),
         F.col("off_month_lines").cast("long"),
         "arrived_at",
-        F.coalesce(F.min("arrived_at").over(later) < F.col("arrived_at"), F.lit(False)).alias("landed_late"),
+        F.coalesce(F.col("_first_later") < F.col("arrived_at"), F.lit(False)).alias("landed_late"),
     )
 
 
