@@ -10,11 +10,11 @@ also take a `StoredWarehouse`, and then start from its deduplicated tables.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeflow.plans import analyses, approx, audits, housing, layers, loads, marts, raw, refresh, star
+from lodgeflow.plans import analyses, approx, audits, housing, layers, loads, marts, raw, refresh, revenue, star
 from lodgeflow.schemas import CENSUS_COUNT_COLUMNS, CENSUS_KEY, CENSUS_MEDIAN_COLUMNS, LISTING_COLUMNS
 from lodgeflow.sources import tables
 from lodgeflow.streaming import ingest, live
@@ -125,6 +125,10 @@ class StoredWarehouse(Warehouse):
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}")
 
+    def key_checks(self) -> DataFrame:
+        """Whether the key column of each stored table identifies its rows."""
+        return audits.key_checks({audits.table_label(t): self._read(t).select(k) for t, k in audits.TABLE_KEYS.items()})
+
     @cached_property
     def kept(self) -> DataFrame:
         return self._read("raw/listing")
@@ -159,11 +163,11 @@ class StoredWarehouse(Warehouse):
 
     @cached_property
     def silver(self) -> DataFrame:
-        return self._read("silver/listing")
+        return self._read("gold/dim_listing")
 
     @cached_property
     def silver_hosts(self) -> DataFrame:
-        return self._read("silver/host")
+        return self._read("gold/dim_host")
 
     @cached_property
     def area_wide(self) -> DataFrame:
@@ -185,6 +189,14 @@ class StoredWarehouse(Warehouse):
     def host_month(self) -> DataFrame:
         return self._read("gold/host_month_latest")
 
+    @cached_property
+    def mart_neighbourhood(self) -> DataFrame:
+        return self._read("gold/mart_listing_neighbourhood")
+
+    @cached_property
+    def mart_neighbourhood_corrected(self) -> DataFrame:
+        return self._read("gold/mart_listing_neighbourhood_corrected")
+
 
 def _layers(spark: SparkSession, source: str | Warehouse) -> Warehouse:
     return source if isinstance(source, Warehouse) else Warehouse(spark, source)
@@ -511,6 +523,37 @@ def mortgage_coverage_corrected(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.mortgage_coverage_corrected(w.month_latest, w.area_wide)
 
 
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's revenue as known at the end of every date on which a drop arrived."""
+    return revenue.revenue_restatements(_layers(spark, folder).lines)
+
+
+def host_tenure_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue by the years since hosts began, per host and per active listing."""
+    w = _layers(spark, folder)
+    return revenue.host_tenure_revenue(w.month_latest, w.bronze)
+
+
+def predict_listing_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """An expected price for each active listing of the newest month, from earlier months."""
+    return revenue.predicted_prices(_layers(spark, folder).month_latest)
+
+
+def answers(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    """The answers to all business questions in one table, one row per number."""
+    one = analyses.as_answers
+    parts = [
+        analyses.area_profile_answers("best_worst_areas", best_worst_areas(spark, source)),
+        one("age_revenue_correlation", age_revenue_correlation(spark, source)),
+        one("census_revenue_correlations", census_revenue_correlations(spark, source)),
+        one("stays_in_top_areas", stays_in_top_areas(spark, source), "listing_neighbourhood"),
+        one("host_concentration", host_concentration(spark, source), "lga_concentration"),
+        one("host_total", host_total(spark, source)),
+        one("mortgage_coverage", mortgage_coverage(spark, source), "listing_neighbourhood"),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---------------------------------------------------------------- audits and sketches
 
 
@@ -635,3 +678,19 @@ def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild every warehouse layer into a fresh folder; one row per table with its row count."""
     return loads.refresh_warehouse(spark, _layers(spark, folder), tables.new_work_dir(spark, "warehouse"))
+
+
+def _refreshed(spark: SparkSession, folder: str) -> StoredWarehouse:
+    root = tables.new_work_dir(spark, "warehouse")
+    loads.refresh_warehouse(spark, _layers(spark, folder), root)
+    return StoredWarehouse(spark, root)
+
+
+def business_questions_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse, then answer all business questions from its stored dimensions and marts."""
+    return answers(spark, _refreshed(spark, folder))
+
+
+def warehouse_key_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse, then check whether each stored table's key column identifies its rows."""
+    return _refreshed(spark, folder).key_checks()

@@ -272,3 +272,30 @@ def review_score_trends(month_latest: DataFrame) -> DataFrame:
         prev.alias("prev_avg_rating"),
         (F.col("avg_rating") - prev).cast(RESULT).alias("avg_rating_change"),
     )
+
+
+# ---------------------------------------------------------------- one report of all answers
+
+ANSWER_LABELS = {"lga_code": "string", "property_type": "string", "room_type": "string", "accommodates": "int"}
+
+
+def as_answers(question: str, result: DataFrame, subject: str | None = None) -> DataFrame:
+    """A result with one row per number in it: (question, subject, labels..., measure, value)."""
+    measures = [c for c in result.columns if c != subject and c not in ANSWER_LABELS]
+    numbers = F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in measures]))
+    labels = [(F.col(c) if c in result.columns else F.lit(None)).cast(kind).alias(c) for c, kind in ANSWER_LABELS.items()]
+    name = F.col(subject) if subject else F.lit(None).cast("string")
+    return result.select(F.lit(question).alias("question"), name.alias("subject"), *labels, numbers.alias("number")).select(
+        "question", "subject", *ANSWER_LABELS, "number.*"
+    )
+
+
+def area_profile_answers(question: str, profile: DataFrame) -> DataFrame:
+    """The rows of `best_worst_areas` as answers: each census field, and each area's revenue once."""
+    revenue = as_answers(question, profile.select("lga_code", "lga_name", "total_revenue").distinct(), "lga_name")
+    fields = profile.select(
+        F.lit(question).alias("question"), F.col("lga_name").alias("subject"), "lga_code",
+        *[F.lit(None).cast(kind).alias(c) for c, kind in ANSWER_LABELS.items() if c != "lga_code"],
+        F.col("field").alias("measure"), F.col("value").cast("double").alias("value"),
+    )
+    return revenue.unionByName(fields)

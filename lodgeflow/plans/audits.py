@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -142,3 +144,59 @@ def placeholder_prices(kept: DataFrame, placeholder: int = PLACEHOLDER_PRICE) ->
     return hits.groupBy("source_file", F.lower("listing_neighbourhood").alias("listing_neighbourhood")).agg(
         F.count(F.lit(1)).cast("long").alias("rows"), F.count_distinct("listing_id").cast("long").alias("listings")
     )
+
+
+#: The column that should identify a row of each stored table.
+TABLE_KEYS = {
+    "bronze/area_codes": "lga_code",
+    "bronze/census_counts": "lga_code_2016",
+    "bronze/census_medians": "lga_code_2016",
+    "bronze/suburbs": "suburb_id",
+    "bronze/listing": "transaction_id",
+    "silver/listing": "transaction_id",
+    "silver/host": "host_id",
+    "gold/dim_host": "host_id",
+    "gold/dim_listing": "listing_id",
+    "gold/fact_listing": "listing_id",
+    "gold/dim_area": "lga_code",
+    "gold/dim_suburb": "suburb_id",
+    "gold/dim_property_type": "property_id",
+    "gold/dim_room_type": "room_id",
+}
+
+
+def table_label(path: str) -> str:
+    """'bronze/listing' -> 'bronze_listings', 'gold/dim_host' -> 'dim_host'."""
+    layer, name = path.split("/")
+    plural = {"listing": "listings", "host": "hosts"}.get(name, name)
+    return name if layer == "gold" else f"{layer}_{plural}"
+
+
+def key_checks(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table, whether the first column given for it is a key: its rows, null keys and repeated keys.
+
+    `tables` holds one-column DataFrames by table name.
+    """
+    checks = []
+    for name, df in tables.items():
+        key = F.col(df.columns[0])
+        counts = df.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("n"))
+        found = counts.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0)).alias("null_keys"),
+            F.count(F.when(F.col("key").isNotNull() & (F.col("n") > 1), 1)).alias("repeated_keys"),
+        )
+        is_key = (F.col("null_keys") == 0) & (F.col("repeated_keys") == 0)
+        checks.append(found.select(F.lit(name).alias("table_name"), F.lit(df.columns[0]).alias("key_column"), "*", is_key.alias("is_key")))
+    return reduce(DataFrame.unionByName, checks)
+
+
+def stored_values(tables: dict[str, DataFrame]) -> DataFrame:
+    """What some reference tables hold: per table, record (by its first column), field and value, the number of rows."""
+    parts = []
+    for name, df in tables.items():
+        record, *fields = df.columns
+        text = df.select(F.col(record).alias("record"), *[F.col(c).cast("string") for c in fields])
+        counted = text.unpivot("record", fields, "field", "value").groupBy("record", "field", "value").agg(F.count(F.lit(1)).alias("rows"))
+        parts.append(counted.select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)

@@ -10,9 +10,18 @@ from pyspark.sql import types as T
 
 from lodgeflow.operators.arrivals import MONTH_PARTITION, append_new_listing_keys, read_stored, stored_key_schema
 from lodgeflow.plans import analyses, layers, marts, raw, star
-from lodgeflow.schemas import CENSUS_KEY, LISTING_COLUMNS, LISTING_KEY
+from lodgeflow.schemas import (
+    AREA_CODE_COLUMNS,
+    CENSUS_COUNT_COLUMNS,
+    CENSUS_KEY,
+    CENSUS_MEDIAN_COLUMNS,
+    LISTING_COLUMNS,
+    LISTING_KEY,
+    SUBURB_COLUMNS,
+    listing_text_schema,
+)
 from lodgeflow.sources import files
-from lodgeflow.sources.csv import read_drop_lines
+from lodgeflow.sources.csv import read_csv_by_name, read_drop_lines
 
 _MANIFEST_SCHEMA = T.StructType(
     [
@@ -86,12 +95,6 @@ def first_load(spark: SparkSession, drop_lines: DataFrame, target: str) -> None:
 
 def raw_table_schemas() -> dict[str, T.StructType]:
     """The five raw tables and their fixed schemas (keys are enforced by the loaders)."""
-    from lodgeflow.schemas import (
-        CENSUS_COUNT_COLUMNS,
-        CENSUS_MEDIAN_COLUMNS,
-        listing_text_schema,
-    )
-
     text = T.StringType()
     listing = T.StructType(
         listing_text_schema().fields
@@ -149,6 +152,39 @@ def append_rows(df: DataFrame, target: str) -> None:
     df.write.mode("append").parquet(target)
 
 
+def load_area_files(spark: SparkSession, landing_dir: str, target: str, archive_dir: str | None = None) -> list[str]:
+    """Load the census, area code and suburb CSV files of a landing folder into raw tables under `target`.
+
+    Files are named after their table, as `census_counts.csv`. Columns are found by
+    header name and empty fields are null. A missing or header-only file is skipped.
+    A keyed file with a null, repeated or already stored key is rejected as a whole.
+    With `archive_dir`, each loaded file is copied there. Returns the tables loaded.
+    """
+    kinds = {
+        "census_counts": (raw.census_counts_raw, (CENSUS_KEY, *CENSUS_COUNT_COLUMNS), CENSUS_KEY, "raw/census_counts"),
+        "census_medians": (raw.census_medians_raw, (CENSUS_KEY, *CENSUS_MEDIAN_COLUMNS), CENSUS_KEY, "raw/census_medians"),
+        "area_codes": (raw.area_codes_raw, AREA_CODE_COLUMNS, "lga_code", "raw/area_codes"),
+        "suburb_areas": (raw.suburbs_raw, SUBURB_COLUMNS, None, "raw/suburbs"),
+    }
+    loaded = []
+    for name, (typed, columns, key, table) in kinds.items():
+        path = f"{landing_dir.rstrip('/')}/{name}.csv"
+        if not files.exists(spark, path):
+            continue
+        lines = read_csv_by_name(spark, path, columns)
+        if lines.isEmpty():
+            continue
+        rows = typed(lines.select(*[F.nullif(c, F.lit("")).alias(c) for c in lines.columns]))
+        if key:
+            load_keyed_table(spark, rows, key, f"{target.rstrip('/')}/{table}", name)
+        else:
+            append_rows(rows, f"{target.rstrip('/')}/{table}")
+        if archive_dir:
+            files.copy_file(spark, path, archive_dir)
+        loaded.append(name)
+    return loaded
+
+
 # ---------------------------------------------------------------- the warehouse
 
 
