@@ -18,7 +18,7 @@ from lodgeflow.llm.columns import free_name
 
 ROUNDS = 8
 
-EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 ISO_DATE = r"\d{4}-\d{2}-\d{2}"
 DAY_FIRST = r"\d{1,2}/\d{1,2}/\d{4}"
@@ -62,8 +62,9 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda v: use(v)), F.lit(0))
 
 
-def _part(text: Column, start: Column | int, length: Column | int = 99) -> Column:
-    as_column = [F.lit(n) if isinstance(n, int) else n for n in (start, length)]
+def _part(text: Column, start: Column | int, length: Column | int | None = None) -> Column:
+    """`length` characters from `start` on, or all the rest."""
+    as_column = [F.lit(n) if isinstance(n, int) else n for n in (start, length) if n is not None]
     return F.substr(text, *as_column)
 
 
@@ -188,7 +189,7 @@ def _email(found: Column, key: str) -> Column:
     half = F.floor(F.length(name) / 2).cast("int")
     start = F.struct(_part(name, 1, half).alias("a"), _part(name, half + 1).alias("b"))
     new = F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, turn, lambda now: F.concat(now["a"], now["b"]))
-    return F.concat(new, _part(found, F.length(name) + 1, 999))
+    return F.concat(new, _part(found, F.length(name) + 1))
 
 
 def pseudonym(found: Column, key: str) -> Column:

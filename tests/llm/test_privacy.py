@@ -45,6 +45,17 @@ def test_equal_values_stay_linked_and_others_apart(spark):
     assert replaced(spark, texts)[0] == new != replaced(spark, texts, "other")[0]
 
 
+def test_long_addresses_stay_whole(spark):
+    # Made up for the test.
+    names = ["ab.7" * 50, "x" * 198 + "y", "x" * 198 + "z", "c%2d" * 1250, "a"]
+    domains = ["example.com"] * 4 + ["a." * 20_000 + "example.com"]
+    new, n = replaced(spark, [f"To {a}@{b} now" for a, b in zip(names, domains, strict=True)])
+    assert n == [1] * len(names)
+    for text, name, domain in zip(new, names, domains, strict=True):
+        assert len(text) == len(f"To {name}@{domain} now") and text.endswith(f"@{domain} now")
+    assert len(set(new)) == len(names)
+
+
 def test_what_stays(spark):
     texts = [None, "", "no data", "4202455433173221", "2021-02-30", "999.1.1.1", "000-12-3456", "v1.2.3", "a@b", "x" * 200_000, "1700-01-01"]
     new, n = replaced(spark, texts)
