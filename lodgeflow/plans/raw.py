@@ -145,18 +145,21 @@ def duplicate_keys(lines: DataFrame) -> DataFrame:
     """Keys on two or more lines: line, version and file counts, and the winning file.
 
     Lines are compared by a 128-bit hash of their staged values, so none of their
-    text is shuffled.
+    text is shuffled. Equal lines are grouped first and versions counted across
+    tasks, so no task holds all versions of a key.
     """
-    staged = stage_listing_lines(lines, extra=FILE_ORDER)
+    staged = stage_listing_lines(lines, extra=("source_file",))
     values = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in LISTING_COLUMNS]
     return (
-        staged.select(*LISTING_KEY, *FILE_ORDER, F.unhex(F.md5(F.concat(*values))).alias("_content"))
+        staged.select(*LISTING_KEY, "source_file", F.unhex(F.md5(F.concat(*values))).alias("_content"))
+        .groupBy(*LISTING_KEY, "_content", "source_file")
+        .agg(F.count(F.lit(1)).alias("_lines"))
         .groupBy(*LISTING_KEY)
         .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.size(F.collect_set("_content")).cast("long").alias("versions"),
-            F.size(F.collect_set("source_file")).cast("long").alias("files"),
-            F.min_by("source_file", F.struct(*FILE_ORDER)).alias("first_file"),
+            F.sum("_lines").alias("lines"),
+            F.count_distinct("_content").alias("versions"),
+            F.count_distinct("source_file").alias("files"),
+            F.min_by("source_file", F.struct("source_file")).alias("first_file"),
         )
         .where("lines >= 2")
     )

@@ -34,6 +34,14 @@ def test_plan_has_no_python_or_all_pairs_join(spark, data_dir, name, capsys):
         assert op not in plan, op
 
 
+def test_versions_of_a_key_are_not_gathered_in_one_buffer(spark, data_dir, capsys):
+    jobs.duplicate_scrape_keys(spark, f"{data_dir}/sf0.001").explain(mode="formatted")
+    plan = capsys.readouterr().out
+    assert "collect_set" not in plan and "collect_list" not in plan
+    by_version = [line for line in plan.splitlines() if "hashpartitioning(" in line and "_content" in line]
+    assert by_version
+
+
 def test_scans_prune_columns(spark, data_dir, capsys):
     jobs.host_total(spark, f"{data_dir}/sf0.001").explain(mode="formatted")
     plan = capsys.readouterr().out
