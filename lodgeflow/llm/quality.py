@@ -42,12 +42,15 @@ POWERS = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, dtype=np.uint64))
 
 
 def _word_hashes(data: np.ndarray, shape: np.ndarray) -> np.ndarray:
-    """A hash of each word, by the first 64 bytes of words longer than that."""
+    """A hash of each word; longer runs without blanks count as words of 64 bytes and a rest."""
     inside = shape > 1
     edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]])))
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return np.empty(0, np.uint64)
+    pieces = -((starts - ends) // len(POWERS))
+    number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    starts, ends = np.repeat(starts, pieces) + number * len(POWERS), np.repeat(ends, pieces)
     lengths = np.minimum(ends - starts, len(POWERS))
     first = np.concatenate([[0], np.cumsum(lengths)[:-1]])
     place = np.arange(lengths.sum()) - np.repeat(first, lengths)

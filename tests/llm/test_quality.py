@@ -13,6 +13,15 @@ def test_terms_cover_whole_texts():
     assert np.array_equal(term_counts(b"Word up"), term_counts(b"Word up")) and not np.array_equal(term_counts(b"a b"), term_counts(b"b!! a"))
 
 
+def test_every_byte_of_long_runs_counts():
+    run = "天地" * 50
+    for at in (25, 60, 99):
+        other = run[:at] + "人" + run[at + 1 :]
+        assert not np.array_equal(term_counts(run.encode()), term_counts(other.encode()))
+    words = lambda n: term_counts(b"." + b"x" * (n - 1) + b" y")[TERMS - 4 - 2048 : TERMS - 4].sum()
+    assert [words(n) for n in (1, 64, 65, 128, 129)] == [2, 2, 3, 3, 4]
+
+
 def test_odd_rows(spark):
     docs = [(i, ("plain words in a line. " if i % 2 else "LOUD!! LOUD!! ") * (i % 5 + 1), "x") for i in range(60)]
     docs += [(None, "plain words", "x"), (100, None, "x"), (101, "", "x"), (1, "LOUD!! LOUD!!", "x")]
