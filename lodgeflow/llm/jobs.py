@@ -12,7 +12,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.llm import decontaminate, embeddings, lines, mixing, privacy, quality, simhash, urls, warc
+from lodgeflow.llm import decontaminate, embeddings, lines, mixing, privacy, quality, simhash, urls, warc, whitening
 from lodgeflow.sources.tables import new_work_dir, read_table
 
 LINE_DOCUMENTS = 10
@@ -69,6 +69,12 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumnsRenamed({"id": "vec_id", "component": "component_id"})
 
 
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The four main components of every embedding, scaled to variance one."""
+    found = whitening.whiten(read_table(spark, folder, "embeddings"), components=4, steps=256)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long")).withColumnRenamed("id", "vec_id")
+
+
 def contaminated(n_hit: Column, n_words: Column) -> Column:
     """At least a twentieth of a document's words, and one at least, come from a benchmark."""
     return (n_hit > 0) & (20 * n_hit >= n_words)
