@@ -12,7 +12,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.llm import decontaminate, embeddings, lines, mixing, privacy, quality, simhash, urls, warc, whitening
+from lodgeflow.llm import credentials, decontaminate, embeddings, lines, mixing, privacy, quality, simhash, urls, warc, whitening
 from lodgeflow.sources.tables import new_work_dir, read_table
 
 LINE_DOCUMENTS = 10
@@ -75,6 +75,35 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("deviation", F.col("deviation").try_cast("long")).withColumnRenamed("id", "vec_id")
 
 
+def credentials_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The credentials in every document: those that patterns find, and tokens of a like format.
+
+    The formats are learnt from what the patterns find in the same documents.
+    Spans are written as kind:start:end; the kind of a learnt one begins with `like_`.
+    """
+    docs = read_table(spark, folder, "documents")
+    formats = credentials.learn_formats(credentials.labelled_tokens(docs.select("text")))
+    found = credentials.find_credentials(docs, formats)
+
+    def written(spans: Column) -> Column:
+        texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string")))
+        return F.array_join(texts, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    # Patterns may overlap and keep their order; a learnt span never starts where another one does.
+    likely = F.transform("likely", lambda s: s.withField("kind", F.concat(F.lit("like_"), s["kind"])))
+    place = lambda a, b: F.when(a["start"] < b["start"], -1).when(a["start"] > b["start"], 1).otherwise(a["order"] - b["order"])
+    ordered = F.array_sort(F.transform(F.concat("known", likely), lambda s, i: s.withField("order", i)), place)
+    return found.select(
+        F.col("id").alias("doc_id"),
+        *map(count, credentials.KINDS),
+        F.sha2(written(F.col("known")), 256).alias("base_sha256"),
+        written(ordered).alias("spans"),
+    )
+
+
 def contaminated(n_hit: Column, n_words: Column) -> Column:
     """At least a twentieth of a document's words, and one at least, come from a benchmark."""
     return (n_hit > 0) & (20 * n_hit >= n_words)
