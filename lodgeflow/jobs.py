@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgeflow.plans import analyses, approx, audits, housing, layers, loads, marts, raw, refresh, revenue, star
 from lodgeflow.schemas import CENSUS_COUNT_COLUMNS, CENSUS_KEY, CENSUS_MEDIAN_COLUMNS, LISTING_COLUMNS
 from lodgeflow.sources import tables
-from lodgeflow.streaming import ingest, live
+from lodgeflow.streaming import counts, ingest, live
 
 
 class Warehouse:
@@ -534,6 +534,12 @@ def host_tenure_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.host_tenure_revenue(w.month_latest, w.bronze)
 
 
+def revenue_by_superhost_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue of superhosts and other hosts, by the status each held at the time."""
+    w = _layers(spark, folder)
+    return revenue.revenue_by_superhost_status(w.month_latest, w.bronze)
+
+
 def predict_listing_prices(spark: SparkSession, folder: str) -> DataFrame:
     """An expected price for each active listing of the newest month, from earlier months."""
     return revenue.predicted_prices(_layers(spark, folder).month_latest)
@@ -663,7 +669,7 @@ def stream_neighbourhood_mart(spark: SparkSession, folder: str) -> DataFrame:
 def stream_active_listings_by_area_month(spark: SparkSession, folder: str) -> DataFrame:
     """Live kept, active and distinct listing counts per neighbourhood and month."""
     work = tables.new_work_dir(spark, "stream-counts")
-    return live.run_active_counts_stream(spark, _scrape_source(folder), work).select(
+    return counts.run_active_counts_stream(spark, _scrape_source(folder), work).select(
         "listing_neighbourhood", "month", "total_rows", "active_rows", "listings"
     )
 

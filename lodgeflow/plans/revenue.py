@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lodgeflow.functions.dates import dmy_date_or_null, iso_date, month_start
 from lodgeflow.functions.numbers import RESULT, exact_money_ratio, text_to_int, text_to_money
 from lodgeflow.operators.arrivals import first_arrivals, require_keys, stage_listing_lines
+from lodgeflow.operators.point_in_time import value_as_of
 from lodgeflow.plans.star import host_order, latest_per_key
 from lodgeflow.schemas import ACTIVE, LISTING_KEY, MISSING
 
@@ -91,6 +92,32 @@ def host_tenure_revenue(month_latest: DataFrame, bronze: DataFrame) -> DataFrame
     )
 
 
+def revenue_by_superhost_status(month_latest: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Monthly active listings and revenue by whether the host was a superhost at the time.
+
+    The status is the newest one known on the day of the scrape; a later scrape never
+    changes it. Listings are summed per host and day before they meet it.
+    """
+    statuses = bronze.where((F.col("host_id") != MISSING) & F.col("host_is_superhost").isin("t", "f")).select(
+        "host_id", F.col("updated_at").alias("scraped"), F.col("host_is_superhost").alias("superhost"), "listing_id"
+    )
+    daily = (
+        month_latest.where(F.col("has_availability") == ACTIVE)
+        .groupBy("month", "host_id", F.to_date("scraped_date").alias("scraped"))
+        .agg(F.count(F.lit(1)).alias("active"), F.sum(_revenue(F.col("availability_30"), F.col("price"))).alias("revenue"))
+    )
+    per_host = (
+        value_as_of(daily, statuses, ["host_id"], "scraped", "superhost", tie_order=["listing_id"])
+        .groupBy("month", F.coalesce("superhost", F.lit("unknown")).alias("superhost"), "host_id")
+        .agg(F.sum("active").alias("active"), F.sum("revenue").alias("revenue"))
+    )
+    return per_host.groupBy("month", "superhost").agg(
+        F.count(F.when(F.col("host_id") != MISSING, 1)).alias("hosts"),
+        F.sum("active").alias("active_listings"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(RESULT).alias("total_estimated_revenue"),
+    ).withColumn("revenue_per_active_listing", exact_money_ratio("total_estimated_revenue", "active_listings"))
+
+
 PLACEHOLDER_PRICE = 9999
 
 

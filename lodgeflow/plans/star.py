@@ -174,31 +174,16 @@ def history_from_versions(bronze: DataFrame) -> DataFrame:
     versions number at most one per scrape date.
     """
     w = Window.partitionBy("listing_id").orderBy("updated_at")
-    return bronze.select(
+    return history_rows(bronze.withColumn("valid_to", F.lead("updated_at").over(w)))
+
+
+def history_rows(versions: DataFrame) -> DataFrame:
+    """Bronze rows that have a `valid_to`, with the columns of the history."""
+    return versions.select(
         F.md5(F.concat_ws("|", "listing_id", F.date_format("updated_at", "yyyy-MM-dd"))).alias("scd_id"),
         "transaction_id",
         *LISTING_COLUMNS,
         "updated_at",
         F.col("updated_at").alias("valid_from"),
-        F.lead("updated_at").over(w).alias("valid_to"),
+        "valid_to",
     )
-
-
-def apply_history_batch(history: DataFrame | None, batch_bronze: DataFrame) -> DataFrame:
-    """The history after applying a batch of bronze rows.
-
-    A batch row whose (listing, date) is already a version changes nothing; a
-    new row becomes a version and closes or splits the versions around it,
-    even when it is older than the open one. Listings absent from the batch
-    keep their versions unchanged, so only touched listings are re-windowed.
-    """
-    batch = batch_bronze.select("transaction_id", *LISTING_COLUMNS, "updated_at")
-    if history is None:
-        return history_from_versions(batch)
-    versions = history.select("transaction_id", *LISTING_COLUMNS, "updated_at")
-    new = batch.join(versions.select("listing_id", "scraped_date"), ["listing_id", "scraped_date"], "left_anti")
-    touched = new.select("listing_id").distinct()
-    kept = history.join(touched, "listing_id", "left_anti")
-    redo = versions.join(touched, "listing_id", "left_semi").unionByName(new)
-    return kept.select(*HISTORY_COLUMNS).unionByName(history_from_versions(redo).select(*HISTORY_COLUMNS))
-

@@ -126,6 +126,12 @@ def listing_text_schema() -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in LISTING_COLUMNS])
 
 
+def bronze_schema() -> T.StructType:
+    """A kept listing row with its surrogate id and its scrape date as a date."""
+    dated = T.StructField("updated_at", T.DateType())
+    return T.StructType([T.StructField("transaction_id", T.StringType()), *listing_text_schema().fields, dated])
+
+
 def scrape_line_schema() -> T.StructType:
     """A listing drop line with its file, line number and landing time."""
     return T.StructType(

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgeflow.functions import dates, numbers, stats, text
-from lodgeflow.plans import layers, raw, star
+from lodgeflow.plans import layers, raw, refresh
 from lodgeflow.schemas import LISTING_COLUMNS
 from tiny import listing_rows
 
@@ -86,7 +86,7 @@ def test_invalid_values_are_listed(spark):
                    ("3", "review_scores_rating", "123456789.0")}
 
 
-def test_history_batches_equal_one_pass(spark):
+def test_history_batches_equal_one_pass(spark, scratch):
     # Made-up versions of two listings, applied in three batches with a late row.
     rows = listing_rows([
         {"listing_id": "1", "scraped_date": "2020-05-12", "price": "100"},
@@ -98,16 +98,15 @@ def test_history_batches_equal_one_pass(spark):
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in LISTING_COLUMNS) + ", source_file string, line_no int, arrived_at timestamp_ntz")
     bronze = layers.bronze_listings(df.select(*LISTING_COLUMNS))
     batches = [bronze.filter(F.col("scraped_date") == d) for d in ["2020-05-12", "2020-07-12", "2020-06-12"]]
-    hist = None
+    store = refresh.listing_history_store(spark, scratch)
     for b in batches:
-        hist = star.apply_history_batch(hist, b.dropDuplicates(["listing_id", "scraped_date"]))
-        hist = spark.createDataFrame(hist.collect(), hist.schema)
-    got = {(r.listing_id, str(r.valid_from), str(r.valid_to)) for r in hist.collect()}
+        store.apply(b.dropDuplicates(["listing_id", "scraped_date"]))
+    got = {(r.listing_id, str(r.valid_from), str(r.valid_to)) for r in refresh.stored_history(store).collect()}
     assert ("1", "2020-05-12", "2020-06-12") in got and ("1", "2020-06-12", "2020-07-12") in got
     assert ("1", "2020-07-12", "None") in got and ("2", "2020-06-12", "None") in got
     assert len(got) == 4
-    again = star.apply_history_batch(hist, batches[2].limit(1))
-    assert again.count() == 4
+    store.apply(batches[2].limit(1))
+    assert refresh.stored_history(store).count() == 4
 
 
 def test_silver_listings_fail_on_unreadable_host_since(spark):
