@@ -14,7 +14,7 @@ from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeflow.plans import analyses, approx, audits, housing, layers, loads, marts, raw, refresh, revenue, star
+from lodgeflow.plans import analyses, approx, audits, housing, layers, loads, marts, periods, raw, refresh, revenue, star
 from lodgeflow.schemas import CENSUS_COUNT_COLUMNS, CENSUS_KEY, CENSUS_MEDIAN_COLUMNS, LISTING_COLUMNS
 from lodgeflow.sources import tables
 from lodgeflow.streaming import counts, ingest, live
@@ -612,6 +612,34 @@ def short_let_income_vs_rent(spark: SparkSession, folder: str) -> DataFrame:
     return housing.short_let_income_vs_rent(w.month_latest, w.counts_raw, w.medians_raw)
 
 
+def hosts_over_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Different hosts per area over every span of months, from stored monthly sets."""
+    return periods.hosts_over_periods(periods.host_sets(_layers(spark, folder).month_latest, tables.new_work_dir(spark, "host-sets")))
+
+
+def revenue_correlations_over_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """The census correlations over every span of months, from stored monthly sums."""
+    w = _layers(spark, folder)
+    sums = periods.revenue_moments(w.mart_neighbourhood_corrected, w.area_wide, tables.new_work_dir(spark, "revenue-moments"))
+    return periods.correlations_over_periods(sums)
+
+
+def listing_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each month's new listings that is still active in every later month."""
+    return housing.listing_retention(_layers(spark, folder).month_latest)
+
+
+def stays_with_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Stays, hosts and revenue by area, types and capacity, with every subtotal."""
+    return housing.stays_with_subtotals(_layers(spark, folder).month_latest)
+
+
+def suggest_suburb_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Known names that unmatched host neighbourhoods probably misspell."""
+    w = _layers(spark, folder)
+    return audits.suggested_suburb_names(host_area_resolution(spark, folder), w.suburbs, w.area_codes)
+
+
 def host_attribute_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Month-to-month changes of each host's name, superhost flag and neighbourhood."""
     return audits.host_attribute_changes(_layers(spark, folder).host_month)

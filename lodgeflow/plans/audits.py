@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from lodgeflow.functions.dates import month_label
 from lodgeflow.functions.text import code_suffix, match_key
 from lodgeflow.operators.lookups import area_codes_by_name
+from lodgeflow.operators.near_names import nearest_names
 from lodgeflow.plans.layers import resolve_host_area
+from lodgeflow.schemas import MISSING
 
 
 def host_area_resolution(kept: DataFrame, suburbs: DataFrame, area_codes: DataFrame) -> DataFrame:
@@ -24,6 +26,20 @@ def host_area_resolution(kept: DataFrame, suburbs: DataFrame, area_codes: DataFr
     return out.select("host_neighbourhood", "rows", "via", "resolved_area", "lga_code")
 
 
+def suggested_suburb_names(resolution: DataFrame, suburbs: DataFrame, area_codes: DataFrame) -> DataFrame:
+    """Known suburb or area names for host neighbourhoods that match none, with the area code each would give."""
+    unknown = resolution.where((F.col("via") == "none") & (F.col("host_neighbourhood") != MISSING))
+    texts = unknown.select("host_neighbourhood", "rows", match_key("host_neighbourhood").alias("text"))
+    names = suburbs.select(match_key("suburb_name").alias("name")).unionByName(area_codes.select(match_key("lga_name").alias("name")))
+    near = nearest_names(texts, names).where("distance > 0")
+    codes = resolve_host_area(near.select(F.col("name").alias("host_neighbourhood")).distinct(), suburbs, area_codes)
+    return (
+        texts.join(near, "text")
+        .join(codes.select(F.col("host_neighbourhood").alias("name"), "lga_code"), "name")
+        .select("host_neighbourhood", "rows", F.col("name").alias("suggestion"), "distance", "lga_code")
+    )
+
+
 def listing_area_match(kept: DataFrame, area_codes: DataFrame) -> DataFrame:
     """Each distinct listing neighbourhood text with its rows, listings and area code, if any."""
     texts = kept.groupBy("listing_neighbourhood").agg(
