@@ -13,9 +13,9 @@ from lodgeflow.functions.text import col
 from lodgeflow.schemas import MISSING
 
 # Whole numbers: optional sign, digits, optionally a point and only zeros (3 or 3.0).
-INTEGER_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+(\.0+)?\z"
 # Prices and scores: at most 8 digits before the point, any fraction digits.
-DECIMAL_PATTERN = r"^[+-]?([0-9]{1,8}(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]{1,8}(\.[0-9]*)?|\.[0-9]+)\z"
 
 INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1

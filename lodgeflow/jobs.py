@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgeflow.plans import analyses, approx, audits, housing, layers, loads, marts, periods, raw, refresh, revenue, star
 from lodgeflow.schemas import CENSUS_COUNT_COLUMNS, CENSUS_KEY, CENSUS_MEDIAN_COLUMNS, LISTING_COLUMNS
-from lodgeflow.sources import tables
+from lodgeflow.sources import files, tables
 from lodgeflow.streaming import counts, ingest, live
 
 
@@ -714,17 +714,25 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return loads.refresh_warehouse(spark, _layers(spark, folder), tables.new_work_dir(spark, "warehouse"))
 
 
+#: Where the warehouse of each input folder was built, by Spark application.
+_BUILT: dict[tuple[str, str], str] = {}
+
+
 def _refreshed(spark: SparkSession, folder: str) -> StoredWarehouse:
-    root = tables.new_work_dir(spark, "warehouse")
-    loads.refresh_warehouse(spark, _layers(spark, folder), root)
-    return StoredWarehouse(spark, root)
+    """The stored warehouse of `folder`, built by the first job of the application that asks for it."""
+    made = (spark.sparkContext.applicationId, folder)
+    if made not in _BUILT or not files.exists(spark, _BUILT[made]):
+        root = tables.new_work_dir(spark, "warehouse")
+        loads.refresh_warehouse(spark, _layers(spark, folder), root)
+        _BUILT[made] = root
+    return StoredWarehouse(spark, _BUILT[made])
 
 
 def business_questions_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the warehouse, then answer all business questions from its stored dimensions and marts."""
+    """The answers to all business questions, from the dimensions and marts of the stored warehouse."""
     return answers(spark, _refreshed(spark, folder))
 
 
 def warehouse_key_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the warehouse, then check whether each stored table's key column identifies its rows."""
+    """Whether the key column of each table of the stored warehouse identifies its rows."""
     return _refreshed(spark, folder).key_checks()

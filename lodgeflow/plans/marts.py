@@ -111,16 +111,19 @@ def _measures(groups: DataFrame, keys: Sequence[str], superhosts: Column) -> Dat
     )
 
 
-def _with_previous(m: DataFrame, part: Sequence[str], order, null_keys_blank: Sequence[str] = ()) -> DataFrame:
-    """Adds previous-row active and inactive counts within `part`, ordered by `order`.
+def _with_previous(m: DataFrame, part: Sequence[str], order: Sequence[str], null_keys_blank: Sequence[str] = ()) -> DataFrame:
+    """Adds the active and inactive counts of the previous month within `part`.
 
-    The measures hold one row per group and month, so these windows run over a
-    small table.
+    `order` names the month, then what tells rows of one month apart, such as a second
+    area code of the same name; of several rows, the last one counts. The measures
+    hold one row per group and month, so these windows run over a small table.
     """
-    w = Window.partitionBy(*part).orderBy(*order)
+    month = order[0]
+    m = m.withColumn("_place", F.dense_rank().over(Window.partitionBy(*part).orderBy(month)))
+    w = Window.partitionBy(*part).orderBy("_place").rangeBetween(Window.unboundedPreceding, -1)
     inactive = F.col("total_listings") - F.col("active_listings")
-    prev_a = F.lag("active_listings").over(w)
-    prev_i = F.lag(inactive).over(w)
+    prev_a = F.max_by("active_listings", F.struct(*order)).over(w)
+    prev_i = F.max_by(inactive, F.struct(*order)).over(w)
     if null_keys_blank:
         blank = F.lit(False)
         for k in null_keys_blank:
@@ -133,7 +136,7 @@ def _with_previous(m: DataFrame, part: Sequence[str], order, null_keys_blank: Se
             "prev_active_listings": prev_a.cast("long"),
             "prev_inactive_listings": prev_i.cast("long"),
         }
-    )
+    ).drop("_place")
 
 
 # ---------------------------------------------------------------- legacy rules
