@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgeflow.plans import analyses, approx, audits, housing, layers, loads, marts, periods, raw, refresh, revenue, star
 from lodgeflow.schemas import CENSUS_COUNT_COLUMNS, CENSUS_KEY, CENSUS_MEDIAN_COLUMNS, LISTING_COLUMNS
 from lodgeflow.sources import files, tables
+from lodgeflow.sources.bucketed import read_bucketed
 from lodgeflow.streaming import counts, ingest, live
 
 
@@ -122,7 +123,13 @@ class StoredWarehouse(Warehouse):
         super().__init__(spark, warehouse_dir)
         self.root = warehouse_dir.rstrip("/")
 
+    @cached_property
+    def _buckets(self) -> dict[str, tuple[str, int]]:
+        return {r["table_name"]: (r["key"], r["buckets"]) for r in self.spark.read.parquet(f"{self.root}/{loads.LAYOUT}").collect()}
+
     def _read(self, name: str) -> DataFrame:
+        if name in self._buckets:
+            return read_bucketed(self.spark, f"{self.root}/{name}", *self._buckets[name])
         return self.spark.read.parquet(f"{self.root}/{name}")
 
     def key_checks(self) -> DataFrame:

@@ -21,6 +21,7 @@ from lodgeflow.schemas import (
     listing_text_schema,
 )
 from lodgeflow.sources import files
+from lodgeflow.sources.bucketed import write_bucketed
 from lodgeflow.sources.csv import read_csv_by_name, read_drop_lines
 
 _MANIFEST_SCHEMA = T.StructType(
@@ -188,17 +189,26 @@ def load_area_files(spark: SparkSession, landing_dir: str, target: str, archive_
 # ---------------------------------------------------------------- the warehouse
 
 
-def refresh_warehouse(spark: SparkSession, inputs, warehouse_dir: str) -> DataFrame:
+#: The table that says which others lie in buckets: `table_name`, `key` and `buckets`.
+LAYOUT = "layout"
+
+
+def refresh_warehouse(spark: SparkSession, inputs, warehouse_dir: str, buckets: int | None = None) -> DataFrame:
     """Rebuild every layer under `warehouse_dir` in dependency order.
 
     `inputs` is a `lodgeflow.jobs.Warehouse` over the source tables. Each
     layer is written and read back before the next is built, so every stage
     starts from stored tables (short lineage, recoverable after executor loss).
     A null or repeated key in a census table or the code list fails the build
-    before anything is written. Returns one row per table with its row count.
+    before anything is written. Listing tables lie in `buckets` by listing (by default
+    as many as a shuffle has partitions), so the fact, the history and the latest rows
+    are built from them without a shuffle. They aren't in buckets by host, since one
+    host may hold a large share of all rows. Returns one row per table with its row count.
     """
     out = warehouse_dir.rstrip("/")
     names: list[str] = []
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_listing: list[str] = []
     raw.require_unique_key(inputs.counts_raw, CENSUS_KEY, "census counts")
     raw.require_unique_key(inputs.medians_raw, CENSUS_KEY, "census medians")
     raw.require_unique_key(inputs.area_codes, "lga_code", "area codes")
@@ -211,6 +221,11 @@ def refresh_warehouse(spark: SparkSession, inputs, warehouse_dir: str) -> DataFr
         names.append(name)
         return spark.read.parquet(path)
 
+    def put_by_listing(name: str, df: DataFrame, sort: str | None = None, dealt: bool = True) -> DataFrame:
+        names.append(name)
+        by_listing.append(name)
+        return write_bucketed(df, f"{out}/{name}", "listing_id", buckets, sort, dealt)
+
     raw_listing = put("raw/listing", inputs.kept)
     put("raw/listing_quarantine", raw.invalid_values(raw_listing))
     counts = put("raw/census_counts", inputs.counts_raw)
@@ -218,37 +233,39 @@ def refresh_warehouse(spark: SparkSession, inputs, warehouse_dir: str) -> DataFr
     medians = put("raw/census_medians", inputs.medians_raw)
     codes = put("raw/area_codes", inputs.area_codes)
     suburbs = put("raw/suburbs", inputs.suburbs)
-    bronze = put("bronze/listing", layers.bronze_listings(raw_listing.select(*LISTING_COLUMNS)), ["updated_at"])
+    bronze = put_by_listing("bronze/listing", layers.bronze_listings(raw_listing.select(*LISTING_COLUMNS)), sort="updated_at", dealt=False)
     put("bronze/area_codes", codes)
     put("bronze/census_counts", counts)
     put("bronze/census_medians", medians)
     b_suburbs = put("bronze/suburbs", layers.bronze_suburbs(suburbs))
-    silver = put("silver/listing", layers.silver_listings(bronze, codes))
+    silver = put_by_listing("silver/listing", layers.silver_listings(bronze, codes))
     hosts = put("silver/host", layers.silver_hosts(bronze, suburbs, codes))
-    put("silver/listing_history", star.history_from_versions(bronze))
-    put("gold/dim_listing", silver)
+    put_by_listing("silver/listing_history", star.history_from_versions(bronze))
+    put_by_listing("gold/dim_listing", silver)
     put("gold/dim_host", hosts)
     area = put("gold/dim_area", star.dim_area_wide(counts, medians, codes))
     pdim = put("gold/dim_property_type", star.type_dimension(bronze, "property_type", "property_id"))
     rdim = put("gold/dim_room_type", star.type_dimension(bronze, "room_type", "room_id"))
     put("gold/dim_suburb", star.dim_suburb(b_suburbs, codes))
-    fact = put("gold/fact_listing", star.fact_listing(silver, pdim, rdim), ["listing_id"])
+    fact = put_by_listing("gold/fact_listing", star.fact_listing(silver, pdim, rdim))
     mart_n = put("gold/mart_listing_neighbourhood", marts.listing_neighbourhood_mart(silver, hosts))
     put("gold/mart_property_type", marts.property_type_mart(silver, hosts))
     put("gold/mart_host_neighbourhood", marts.host_neighbourhood_mart(hosts, fact))
     put("gold/best_worst_areas", analyses.best_worst_areas(analyses.area_revenue_ranks(mart_n), star.dim_area_long(area)))
     # The corrected layer: one row per listing and month, one host row per month.
-    silver_c = put("silver/listing_corrected", layers.silver_listings(bronze, codes, corrected=True, keep_date=True))
-    month_latest = put("gold/listing_month_latest", star.listing_month_latest(silver_c))
+    silver_c = put_by_listing("silver/listing_corrected", layers.silver_listings(bronze, codes, corrected=True, keep_date=True))
+    month_latest = put_by_listing("gold/listing_month_latest", star.listing_month_latest(silver_c))
     host_month = put("gold/host_month_latest", star.host_month_latest(bronze, suburbs, codes))
-    put("gold/dim_listing_latest", star.dim_listing_latest(silver_c))
+    put_by_listing("gold/dim_listing_latest", star.dim_listing_latest(silver_c))
     put("gold/dim_host_latest", star.dim_host_latest(bronze, suburbs, codes))
     pdim_c = put("gold/dim_property_type_corrected", star.type_dimension(bronze, "property_type", "property_id", True))
     rdim_c = put("gold/dim_room_type_corrected", star.type_dimension(bronze, "room_type", "room_id", True))
-    put("gold/fact_listing_corrected", star.fact_listing_corrected(month_latest, pdim_c, rdim_c), ["listing_id"])
+    put_by_listing("gold/fact_listing_corrected", star.fact_listing_corrected(month_latest, pdim_c, rdim_c))
     put("gold/mart_listing_neighbourhood_corrected", marts.listing_neighbourhood_mart_corrected(month_latest, host_month))
     put("gold/mart_property_type_corrected", marts.property_type_mart_corrected(month_latest, host_month))
     put("gold/mart_host_neighbourhood_corrected", marts.host_neighbourhood_mart_corrected(month_latest, host_month))
+    layout = [(name, "listing_id", buckets) for name in by_listing]
+    spark.createDataFrame(layout, "table_name string, key string, buckets int").coalesce(1).write.mode("overwrite").parquet(f"{out}/{LAYOUT}")
     # The legacy marts are also published as views over the stored dimensions.
     publish_views(
         spark,
