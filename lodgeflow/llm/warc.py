@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CRLF = "\r\n"
+PIECE_BYTES = 1 << 16
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_SCHEMA = (
     "record_id string, record_type string, target_uri string, date string, concurrent_to array<string>, "
@@ -115,36 +116,82 @@ def write_archives(
     )
 
 
-def _inflated(data: bytes) -> bytes:
-    """The content of an archive, gzipped as a whole, record by record or not at all."""
-    if data[:2] != b"\x1f\x8b":
-        return data
-    parts = []
-    while data:
-        member = zlib.decompressobj(wbits=31)
-        parts.append(member.decompress(data))
-        if not member.eof:
-            raise ValueError("an archive is cut off")
-        data = member.unused_data.lstrip(b"\0")
-    return b"".join(parts)
+def _inflated(data: bytes) -> Iterator[bytes]:
+    """The content of an archive piece by piece, gzipped as a whole, record by record or not at all."""
+    zipped, member = data[:2] == b"\x1f\x8b", None
+    for start in range(0, len(data), PIECE_BYTES):
+        piece = data[start : start + PIECE_BYTES]
+        if not zipped:
+            yield piece
+            continue
+        while piece:
+            if member is None:
+                piece = piece.lstrip(b"\0")
+                if not piece:
+                    break
+                member = zlib.decompressobj(wbits=31)
+            yield member.decompress(piece)
+            piece = member.unused_data
+            if member.eof:
+                member = None
+    if member is not None:
+        raise ValueError("an archive is cut off")
+
+
+class _Stream:
+    """Bytes that arrive in pieces; only what has not been taken yet is held."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self.pieces, self.held, self.at = pieces, bytearray(), 0
+
+    def more(self) -> bool:
+        piece = next(self.pieces, None)
+        if piece is None:
+            return False
+        del self.held[: self.at]
+        self.at = 0
+        self.held += piece
+        return True
+
+    def take(self, size: int) -> bytes:
+        while len(self.held) - self.at < size:
+            if not self.more():
+                raise ValueError("an archive is cut off")
+        self.at += size
+        return bytes(self.held[self.at - size : self.at])
+
+    def take_until(self, mark: bytes) -> bytes:
+        """What comes before `mark`; the mark is taken too."""
+        searched = 0
+        while (found := self.held.find(mark, self.at + searched)) < 0:
+            searched = max(0, len(self.held) - self.at - len(mark) + 1)
+            if not self.more():
+                raise ValueError("an archive is cut off")
+        return self.take(found - self.at + len(mark))[: -len(mark)]
+
+    def skip_line_ends(self) -> bool:
+        """Pass over empty lines; whether anything is left."""
+        while True:
+            while len(self.held) - self.at < 2:
+                if not self.more():
+                    return len(self.held) > self.at
+            if self.held[self.at : self.at + 2] != b"\r\n":
+                return True
+            self.at += 2
 
 
 def parse_records(data: bytes) -> Iterator[dict]:
-    """The records of one archive, their payloads split from HTTP headers."""
-    at = 0
-    while at < len(data):
-        head = data.index(b"\r\n\r\n", at)
-        version, _, lines = data[at:head].decode("utf-8", "replace").partition(CRLF)
+    """The records of one archive, gzipped or not, their payloads split from HTTP headers."""
+    stream = _Stream(_inflated(data))
+    while stream.skip_line_ends():
+        version, _, lines = stream.take_until(b"\r\n\r\n").decode("utf-8", "replace").partition(CRLF)
         if not version.startswith("WARC/"):
-            raise ValueError(f"no WARC record at byte {at}")
+            raise ValueError(f"no WARC record where one should begin: {version[:40]!r}")
         headers: dict[str, list[str]] = {}
         for line in re.sub(r"\r\n[ \t]+", " ", lines).split(CRLF):
             name, _, value = line.partition(":")
             headers.setdefault(name.strip().lower(), []).append(value.strip())
-        end = head + 4 + int(headers["content-length"][0])
-        if len(data) < end:
-            raise ValueError("an archive is cut off")
-        block, http = data[head + 4 : end], None
+        block, http = stream.take(int(headers["content-length"][0])), None
         one = lambda name, h=headers: h.get(name, [None])[0]
         if (one("content-type") or "").startswith("application/http"):
             top, _, block = block.partition(b"\r\n\r\n")
@@ -161,16 +208,14 @@ def parse_records(data: bytes) -> Iterator[dict]:
             "http_headers": http,
             "payload": block,
         }
-        at = end
-        while data[at : at + 2] == CRLF.encode():
-            at += 2
 
 
 def read_archives(spark: SparkSession, path: str, most_bytes: int = 16_000_000) -> DataFrame:
     """One row per record of the archives at `path`, gzipped or plain.
 
-    Each archive is read by one task and must fit in its memory. Records are
-    passed on in batches of about `most_bytes` of payload.
+    Each archive is read by one task and must fit in its memory as it is stored; it
+    is inflated piece by piece. Records are passed on in batches of about `most_bytes`
+    of payload.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +226,7 @@ def read_archives(spark: SparkSession, path: str, most_bytes: int = 16_000_000)
         for batch in batches:
             for i in range(batch.num_rows):
                 rows, size = [], 0
-                for record in parse_records(_inflated(batch.column(0)[i].as_py())):
+                for record in parse_records(batch.column(0)[i].as_py()):
                     rows.append(record)
                     size += len(record["payload"])
                     if size >= most_bytes:

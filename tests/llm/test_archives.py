@@ -1,5 +1,6 @@
 import gzip
 import hashlib
+import time
 
 import pytest
 
@@ -46,6 +47,17 @@ def test_records_gzipped_one_by_one_and_links_from_the_response(spark, scratch):
     assert got["r"]["request"]["record_id"] == "q" and got["r"]["metadata"] is None and got["s"]["request"] is None and len(got) == 2
 
 
+def test_time_grows_with_the_number_of_records():
+    def seconds(records):
+        bodies = (f"page {i} " * 200 for i in range(records))
+        archive = b"".join(gzip.compress(f"WARC/1.1\r\nContent-Length: {len(b)}\r\n\r\n{b}\r\n\r\n".encode(), 1) for b in bodies)
+        start = time.perf_counter()
+        assert sum(1 for _ in parse_records(archive + b"\0" * 9)) == records
+        return time.perf_counter() - start
+
+    assert seconds(50_000) < 30 * max(seconds(5_000), 0.1)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_stored_pages(spark, data_dir, folder):
     pages = [tuple(r) for r in spark.read.parquet(f"{data_dir}/{folder}/pages.parquet").select("page_id", "html").collect()]
