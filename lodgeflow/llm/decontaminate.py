@@ -79,11 +79,14 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _in_characters(text: bytes, spans: list[tuple[int, int]]) -> list[dict[str, int]]:
-    """Spans of word numbers as code points of the original text."""
-    at = [m.span() for m in WORD.finditer(text.lower())]
-    return [
-        {"start": len(text[: at[a][0]].decode()), "end": len(text[: at[b - 1][1]].decode())} for a, b in spans
-    ]
+    """Spans of word numbers, in order, as code points of the original text."""
+    words_at = [m.span() for m in WORD.finditer(text.lower())]
+    places, read, characters = [], 0, 0
+    for at in (x for a, b in spans for x in (words_at[a][0], words_at[b - 1][1])):
+        characters += len(text[read:at].decode())
+        places.append(characters)
+        read = at
+    return [{"start": start, "end": end} for start, end in zip(places[::2], places[1::2], strict=True)]
 
 
 def benchmark_parts(benchmark: DataFrame, id_column: str, text_column: str, part_bytes: int) -> Iterator[list[tuple]]:
