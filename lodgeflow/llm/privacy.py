@@ -3,13 +3,16 @@
 Payment cards, phone numbers, US social security numbers, IPv4 addresses, dates
 and the names in e-mail addresses are found in text, validated, and permuted by
 a keyed Feistel network within the values that their format allows. The same
-value always gets the same pseudonym under one key, so documents stay linked, and
-different values never share one.
+value always gets the same pseudonym under one key, in whatever format it is
+written, so documents stay linked, and different values never share one. Dates
+before 1901 and after 2096 are taken for history or numbers and stay.
 """
 
 from __future__ import annotations
 
+from calendar import monthrange
 from collections.abc import Callable
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,16 +24,19 @@ ROUNDS = 8
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 ISO_DATE = r"\d{4}-\d{2}-\d{2}"
-DAY_FIRST = r"\d{1,2}/\d{1,2}/\d{4}"
+SLASHED = r"\d{1,2}/\d{1,2}/\d{4}"
+DOTTED = r"\d{1,2}\.\d{1,2}\.\d{4}(?!\.\d)"
 SOCIAL = r"\d{3}-\d{2}-\d{4}"
 CARD = r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
 PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 ABROAD = r"\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}"
-NUMBER = rf"(?<![\w+]|\d[./-])(?:{IP}|{ISO_DATE}|{DAY_FIRST}|{SOCIAL}|{CARD}|{PHONE}|{ABROAD})(?![\w]|[/-]\d)"
+NUMBER = rf"(?<![\w+]|\d[./-])(?:{ISO_DATE}(?=T\d\d:)|(?:{IP}|{ISO_DATE}|{SLASHED}|{DOTTED}|{SOCIAL}|{CARD}|{PHONE}|{ABROAD})(?![\w]|[/-]\d))"
 PRIVATE = f"{EMAIL}|{NUMBER}"
 
-#: From 1901 to 2096 every four years have the same number of days.
-FIRST_DAY, FOUR_YEARS, SPANS = "1901-01-01", 1461, 49
+#: Dates of these years are replaced. Every four of them have the same number of days.
+FIRST_YEAR, YEARS = 1901, 196
+#: Days after the 12th in the months before each month of four years, and in all of them.
+LATE_DAYS = [0, *accumulate(monthrange(FIRST_YEAR + m // 12, m % 12 + 1)[1] - 12 for m in range(48))]
 
 
 def _digits(text: Column) -> Column:
@@ -121,7 +127,8 @@ def _phone(found: Column, key: str) -> Column:
         filled = _let(new, lambda n: _refilled(found, F.concat(stays, _padded(n["a"], 3), _padded(n["b"], 3))))
         return F.when(F.length(digits).between(8, 15), filled).otherwise(found)
 
-    return F.when(found.rlike(f"^(?:{PHONE})$"), _let(_digits(found), american)).otherwise(_let(_digits(found), abroad))
+    is_american = found.rlike(rf"^(?:{PHONE})$") | _digits(found).rlike(r"^1\d{10}$")
+    return F.when(is_american, _let(_digits(found), american)).otherwise(_let(_digits(found), abroad))
 
 
 def _social(found: Column, key: str) -> Column:
@@ -147,21 +154,44 @@ def _address(found: Column, key: str) -> Column:
     return F.when(F.greatest(*parts) < 256, written).otherwise(found)
 
 
-def _date(found: Column, pattern: str, written_as: Column | str, key: str) -> Column:
-    """A date as a pseudonym, or null if it is none by this pattern or out of range."""
-    first = F.lit(FIRST_DAY).cast("date")
-    days = F.datediff(F.try_to_timestamp(found, F.lit(pattern)).cast("date"), first)
-    new = permuted(F.floor(days / FOUR_YEARS), F.pmod(days, F.lit(FOUR_YEARS)), SPANS, FOUR_YEARS, key, pattern)
-    moved = _let(new, lambda n: F.date_add(first, (n["a"] * FOUR_YEARS + n["b"]).cast("int")))
-    return F.when(days.between(0, SPANS * FOUR_YEARS - 1), F.date_format(moved, written_as))
+def _moved_date(date: Column, key: str) -> Column:
+    """The pseudonym of a date; null if the date is null or out of range.
 
-
-def _slashed(found: Column, key: str) -> Column:
-    """Day first if that is a date, else month first; padded as it was found."""
-    long = F.length(found) == 10
-    day_first = F.when(long, _date(found, "d/M/yyyy", "dd/MM/yyyy", key)).otherwise(_date(found, "d/M/yyyy", "d/M/yyyy", key))
-    month_first = F.when(long, _date(found, "M/d/yyyy", "MM/dd/yyyy", key)).otherwise(_date(found, "M/d/yyyy", "M/d/yyyy", key))
-    return F.coalesce(day_first, month_first, found)
+    Days up to the 12th and later days are permuted among themselves. A text such as
+    12/25/2020, which only makes sense with the month first, so never becomes one that
+    reads as another date with the day first.
+    """
+    year, month, day = F.year(date) - FIRST_YEAR, F.month(date) - 1, F.dayofmonth(date)
+    late_days = F.array(*[F.lit(n) for n in LATE_DAYS[:-1]])
+    early = permuted(year, month * 12 + day - 1, YEARS, 144, key, "early date")
+    within = F.get(late_days, (year % 4 * 12 + month).cast("int")) + day - 13
+    late = permuted(F.floor(year / 4), within, YEARS // 4, LATE_DAYS[-1], key, "late date")
+
+    def early_date(n: Column) -> Column:
+        return F.make_date((n["a"] + FIRST_YEAR).cast("int"), (F.floor(n["b"] / 12) + 1).cast("int"), (n["b"] % 12 + 1).cast("int"))
+
+    def late_date(n: Column) -> Column:
+        month = F.size(F.filter(late_days, lambda before: before <= n["b"])) - 1
+        years = n["a"] * 4 + F.floor(month / 12) + FIRST_YEAR
+        return F.make_date(years.cast("int"), month % 12 + 1, (n["b"] - F.get(late_days, month) + 13).cast("int"))
+
+    return F.when(year.between(0, YEARS - 1), F.when(day <= 12, _let(early, early_date)).otherwise(_let(late, late_date)))
+
+
+def _date(found: Column, key: str) -> Column:
+    """A date in its own format: year first, or day first if that is a date, else month first."""
+    slashed, padded = F.translate(found, ".", "/"), F.length(found) == 10
+    read = lambda pattern: F.try_to_timestamp(slashed, F.lit(pattern)).cast("date")
+    written = lambda date, long, short: F.when(padded, F.date_format(date, long)).otherwise(F.date_format(date, short))
+    day_first = _let(_moved_date(read("d/M/yyyy"), key), lambda d: written(d, "dd/MM/yyyy", "d/M/yyyy"))
+    month_first = _let(_moved_date(read("M/d/yyyy"), key), lambda d: written(d, "MM/dd/yyyy", "M/d/yyyy"))
+    new = (
+        F.when(found.contains("-"), F.date_format(_moved_date(read("yyyy-MM-dd"), key), "yyyy-MM-dd"))
+        .when(found.contains("."), F.translate(day_first, "/", "."))
+        .when(read("d/M/yyyy").isNotNull(), day_first)
+        .otherwise(month_first)
+    )
+    return F.coalesce(new, found)
 
 
 def _email(found: Column, key: str) -> Column:
@@ -197,8 +227,7 @@ def pseudonym(found: Column, key: str) -> Column:
     return (
         F.when(found.contains("@"), _email(found, key))
         .when(found.rlike(f"^(?:{IP})$"), _address(found, key))
-        .when(found.rlike(f"^{ISO_DATE}$"), F.coalesce(_date(found, "yyyy-MM-dd", "yyyy-MM-dd", key), found))
-        .when(found.rlike(f"^{DAY_FIRST}$"), _slashed(found, key))
+        .when(found.rlike(f"^(?:{ISO_DATE}|{SLASHED}|{DOTTED})$"), _date(found, key))
         .when(found.rlike(f"^{SOCIAL}$"), _social(found, key))
         .when(found.rlike(rf"^(?:{PHONE}|{ABROAD})$"), _phone(found, key))
         .otherwise(_card(found, key))

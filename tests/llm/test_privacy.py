@@ -1,3 +1,4 @@
+import datetime
 import re
 
 import pytest
@@ -45,6 +46,28 @@ def test_equal_values_stay_linked_and_others_apart(spark):
     assert replaced(spark, texts)[0] == new != replaced(spark, texts, "other")[0]
 
 
+def test_dates_share_no_pseudonym_and_keep_their_link(spark):
+    days = [datetime.date(2019, 1, 1) + datetime.timedelta(days=n) for n in range(1200)]
+    days += [datetime.date(1901, 1, 1), datetime.date(2096, 12, 31), datetime.date(1904, 2, 29)]
+    month_first = [d for d in days if d.day > 12]
+    texts = [f"{d:%d/%m/%Y}" for d in days] + [f"{d:%m/%d/%Y}" for d in month_first]
+    others = [f"{d:%Y-%m-%d}" for d in days] + [f"{d:%d.%m.%Y}" for d in days] + [f"{d:%Y-%m-%d}T10:00:00" for d in days] + [f"{d.day}/{d.month}/{d.year}" for d in days]
+    new, n = replaced(spark, texts + others)
+    assert set(n) == {1}
+    assert len(set(new[: len(texts)])) == len(texts)
+    moved = [datetime.datetime.strptime(t, "%d/%m/%Y").date() for t in new[: len(days)]]
+    assert [datetime.datetime.strptime(t, "%m/%d/%Y").date() for t in new[len(days) : len(texts)]] == [m for d, m in zip(days, moved) if d.day > 12]
+    assert new[len(texts) :] == (
+        [f"{m:%Y-%m-%d}" for m in moved] + [f"{m:%d.%m.%Y}" for m in moved] + [f"{m:%Y-%m-%d}T10:00:00" for m in moved]
+        + [f"{m:%d/%m/%Y}" if len(t) == 10 else f"{m.day}/{m.month}/{m.year}" for m, t in zip(moved, others[-len(days) :])]
+    )
+
+
+def test_phone_numbers_keep_their_link(spark):
+    new, _ = replaced(spark, ["+1 958 555 1150", "+1 958 5551150", "(958) 555-1150", "+19585551150"])
+    assert len({re.sub(r"\D", "", t)[-10:] for t in new}) == 1 and new[0] != "+1 958 555 1150"
+
+
 def test_long_addresses_stay_whole(spark):
     # Made up for the test.
     names = ["ab.7" * 50, "x" * 198 + "y", "x" * 198 + "z", "c%2d" * 1250, "a"]
