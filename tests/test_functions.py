@@ -86,6 +86,16 @@ def test_invalid_values_are_listed(spark):
                    ("3", "review_scores_rating", "123456789.0")}
 
 
+def test_a_line_feed_makes_a_value_invalid(spark):
+    df = spark.createDataFrame([("3", "1.5", "2020-05-12", "1/2/2020")], "n string, d string, iso string, dmy string")
+    valid = lambda end: [
+        numbers.valid_integer_text(F.concat("n", F.lit(end))), numbers.valid_decimal_text(F.concat("d", F.lit(end))),
+        dates.iso_date_or_null(F.concat("iso", F.lit(end))).isNotNull(), dates.dmy_date_or_null(F.concat("dmy", F.lit(end))).isNotNull(),
+    ]
+    assert list(df.select(*valid("")).first()) == [True] * 4
+    assert list(df.select(*valid("\n")).first()) == [False] * 4
+
+
 def test_history_batches_equal_one_pass(spark, scratch):
     # Made-up versions of two listings, applied in three batches with a late row.
     rows = listing_rows([

@@ -134,3 +134,16 @@ def test_rent_and_residents(spark):
     medians = spark.createDataFrame([("LGA10001", 300), ("LGA10002", 0)], "lga_code_2016 string, median_rent_weekly int")
     got = sorted(tuple(r) for r in short_let_income_vs_rent(latest, counts, medians).collect())
     assert got == [("10001", day, 3, 1550.0, 1300.0, 1, 0.5), ("10002", day, 1, 30.0, None, None, None)]
+
+
+def test_a_name_with_two_codes_looks_back_to_the_month_before(spark, tmp_path_factory):
+    # Made-up rows: one listing in May, two in June, in an area that the code list names twice.
+    rows = [{"listing_id": i, "host_id": i, "scraped_date": d} for i, d in (("1", "2020-05-12"), ("1", "2020-06-12"), ("2", "2020-06-12"))]
+    codes = [("16550", "Randwick"), ("16551", "RANDWICK")]
+    folder = write_folder(spark, str(tmp_path_factory.mktemp("codes")), rows, codes, [("RANDWICK", "MALABAR")])
+    got = {(r.lga_code, r.month_year): (r.prev_active_listings, r.pct_change_active_listings) for r in jobs.mart_listing_neighbourhood(spark, folder).collect()}
+    before = jobs.mart_listing_neighbourhood(spark, folder).where("month_year = '05/2020'").first().active_listings
+    assert before > 0 and {k: v[0] for k, v in got.items()} == {
+        (code, month): previous for code in ("16550", "16551") for month, previous in (("05/2020", None), ("06/2020", before))
+    }
+    assert {v[1] for k, v in got.items() if k[1] == "05/2020"} == {0}
