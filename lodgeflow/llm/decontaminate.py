@@ -51,6 +51,8 @@ class Passages:
                 self.owners[known[passage]].add(number)
         if known:
             self.automaton.make_automaton()
+        #: Runs of benchmark words that are long enough to hold a passage.
+        self.runs = re.compile("[^\0]{%d,}" % min(map(len, known), default=1))
 
     def _letter(self, word: bytes) -> str:
         if word not in self.letters:
@@ -63,7 +65,8 @@ class Passages:
         if not self.owners:
             return [], set()
         letter = self.letters.get
-        hits = list(self.automaton.iter("".join([letter(w, "\0") for w in found])))
+        spelt = "".join([letter(w, "\0") for w in found])
+        hits = [hit for run in self.runs.finditer(spelt) for hit in self.automaton.iter(spelt, *run.span())]
         owners = {k for _, (k, _) in hits}
         return _merged([(end + 1 - n, end + 1) for end, (_, n) in hits]), set().union(*(self.owners[k] for k in owners))
 
