@@ -14,7 +14,7 @@ from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeflow.plans import analyses, approx, audits, housing, layers, loads, marts, periods, raw, refresh, revenue, star
+from lodgeflow.plans import accounts, analyses, approx, audits, housing, layers, loads, marts, periods, raw, refresh, revenue, star, trends
 from lodgeflow.schemas import CENSUS_COUNT_COLUMNS, CENSUS_KEY, CENSUS_MEDIAN_COLUMNS, LISTING_COLUMNS
 from lodgeflow.sources import files, tables
 from lodgeflow.sources.bucketed import read_bucketed
@@ -641,6 +641,21 @@ def stays_with_subtotals(spark: SparkSession, folder: str) -> DataFrame:
     return housing.stays_with_subtotals(_layers(spark, folder).month_latest)
 
 
+def same_listing_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly price changes per area over listings priced in both months, as a ratio and as an index."""
+    return trends.same_listing_price_index(_layers(spark, folder).month_latest)
+
+
+def forecast_area_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Stays expected per area in the coming month, with the forecasts that past months would have had."""
+    return trends.forecast_area_stays(_layers(spark, folder).month_latest)
+
+
+def linked_host_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host accounts that probably belong to one operator, with the operator's hosts and listings."""
+    return accounts.linked_host_accounts(_layers(spark, folder).kept)
+
+
 def suggest_suburb_names(spark: SparkSession, folder: str) -> DataFrame:
     """Known names that unmatched host neighbourhoods probably misspell."""
     w = _layers(spark, folder)
