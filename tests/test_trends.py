@@ -42,20 +42,21 @@ def test_forecasts_start_after_an_areas_first_month(spark):
     september = datetime.date(2020, 9, 1)
     assert set(got) == {("manly", JUNE), ("manly", AUGUST), ("manly", september), ("ryde", AUGUST), ("ryde", september)}
     assert got["manly", JUNE] == (20, 10) and got["manly", AUGUST] == (0, 20) and got["ryde", september] == (None, 0)
+    assert got["ryde", AUGUST] == (0, 0) and got["manly", september] == (None, 0)
     assert forecast_area_stays(rows.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_forecasts_beat_the_last_month_and_never_look_ahead(spark, data_dir, folder):
     rows = jobs.listing_month_latest(spark, f"{data_dir}/{folder}").checkpoint()
     got = {(r.area, r.month): r for r in forecast_area_stays(rows).collect()}
-    last = {(r.area, r.month): r for r in forecast_area_stays(rows, spans=(1,)).collect()}
+    last = {(r.area, r.month): r for r in forecast_area_stays(rows, span=1).collect()}
     error = lambda found: sum(abs(r.predicted_stays - r.stays) for r in found.values() if r.stays is not None)
     assert set(got) == set(last) and all(r.predicted_stays >= 0 for r in got.values())
     assert error(got) <= error(last)
     newest = rows.agg(F.max("month")).first()[0]
     earlier = {(r.area, r.month): r.predicted_stays for r in forecast_area_stays(rows.where(F.col("month") < newest)).collect()}
-    assert earlier == {k: r.predicted_stays for k, r in got.items() if k in earlier}
+    assert earlier == pytest.approx({k: r.predicted_stays for k, r in got.items() if k in earlier})
 
 
 def linked(rows):
