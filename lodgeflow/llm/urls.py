@@ -91,15 +91,17 @@ def judge_urls(
     rules: list[tuple[str, str, str]],
     id_column: str = "page_id",
     url_column: str = "url",
-    most_bad: float = 0.5,
+    most_bad: float | None = None,
     certainty: float = 1.645,
 ) -> DataFrame:
     """Allow or block each page by the longest rule that fits its url, else by its host's reputation.
 
     `outcomes` has `id` (of a judged page) and `bad` (0 or 1). A host is blocked if
     the share of bad pages to expect from it is over `most_bad` even `certainty`
-    standard deviations below the mean of its posterior. Hosts without judged
-    pages are allowed. Returns `id`, `host`, `path`, `rule`, `verdict` and
+    standard deviations below the mean of its posterior. By default `most_bad` is the
+    share of bad pages among all judged ones, so hosts that are surely worse than
+    the whole are blocked, however rare bad pages are. Hosts without judged pages
+    are allowed. Returns `id`, `host`, `path`, `rule`, `verdict` and
     `bad_share`. Null urls and urls without `://` have an empty host and path, and
     share the reputation of the empty host. Repeated rows stay.
     """
@@ -108,7 +110,8 @@ def judge_urls(
     known = parsed.join(outcomes.select("id", "bad"), "id").select("host", "bad")
     a, b = F.col("a"), F.col("b")
     spread = F.sqrt(a * b / (F.pow(a + b, 2) * (a + b + 1)))
-    reputation = host_reputation(known).select("host", (a / (a + b)).alias("bad_share"), (a / (a + b) - certainty * spread > most_bad).alias("blocked"))
+    limit = known.select(F.avg("bad")).scalar() if most_bad is None else F.lit(most_bad)
+    reputation = host_reputation(known).select("host", (a / (a + b)).alias("bad_share"), (a / (a + b) - certainty * spread > limit).alias("blocked"))
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     by_host = F.when(F.coalesce("blocked", F.lit(False)), "block").otherwise("allow")
     return (
