@@ -183,10 +183,14 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """`docs` without those of which a twentieth or more comes from benchmark items."""
-    found = decontaminate.contamination(docs, read_table(spark, folder, "benchmark"), window=13)
-    dirty = found.where(contaminated(F.col("n_hit"), F.col("n_words"))).select("id").distinct()
-    return docs.join(dirty, docs["doc_id"] == dirty["id"], "left_anti")
+    """`docs` without those of which a twentieth or more comes from benchmark items.
+
+    Whole rows pass through the scan in place of their ids, so none is shuffled, and
+    rows without an id or with a repeated one are judged by their own text.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    found = decontaminate.contamination(rows, read_table(spark, folder, "benchmark"), id_column="row", window=13)
+    return found.where(~contaminated(F.col("n_hit"), F.col("n_words"))).select("id.*")
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -91,7 +91,12 @@ class NeighbourModel:
         return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-12)
 
     def score(self, counts: np.ndarray) -> np.ndarray:
-        """The weighted share of label 1 among the nearest; the share of all labels without any likeness."""
+        """The weighted share of label 1 among the nearest; the share of all labels without any likeness.
+
+        Without any label nothing is known, and every text scores 0.5.
+        """
+        if not len(self.labels):
+            return np.full(len(counts), 0.5)
         likeness = self.embed(counts) @ self.vectors.T
         k = min(self.neighbours, len(self.labels))
         nearest = np.argpartition(-likeness, k - 1, axis=1)[:, :k]
@@ -136,7 +141,7 @@ def train(
 
     `labels` holds `id_column` and `label_column` (0 or 1); null labels, labels
     without a document and documents without an id are left out. Without any
-    labelled document there is nothing to learn, and this raises a ValueError.
+    labelled document the model gives every text a score of 0.5.
     """
     chosen = (
         labels.where(F.col(label_column).isin(0, 1) & F.col(id_column).isNotNull())
@@ -168,7 +173,8 @@ def train(
         .collect()
     )
     if not rows:
-        raise ValueError("no labelled documents to learn from")
+        nothing = np.empty(0)
+        return NeighbourModel(np.zeros(TERMS), np.zeros((TERMS, 1), np.float32), nothing, nothing, 0)
     counts = np.zeros((len(rows), TERMS), dtype=np.float32)
     for i, row in enumerate(rows):
         counts[i, np.frombuffer(row["terms"], np.uint16)] = np.frombuffer(row["counts"], np.float32)

@@ -1,7 +1,6 @@
 import zlib
 
 import numpy as np
-import pytest
 
 from lodgeflow.llm import jobs
 from lodgeflow.llm.quality import TERMS, keep_good, quality_scores, term_counts, train
@@ -34,8 +33,8 @@ def test_odd_rows(spark):
     kept = keep_good(df, model)
     assert kept.columns == df.columns and {r[0] for r in kept.collect()} >= {41, 43, None}
     assert quality_scores(df.limit(0), model).count() == 0
-    with pytest.raises(ValueError, match="no labelled"):
-        train(df, labels.limit(0))
+    for unlearnt in (train(df, labels.limit(0)), train(df.limit(0), labels)):
+        assert {r["score"] for r in quality_scores(df, unlearnt).collect()} == {0.5} and keep_good(df, unlearnt).count() == len(docs)
 
 
 def test_accuracy_on_documents_it_has_not_seen(spark, data_dir):
