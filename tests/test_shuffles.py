@@ -20,3 +20,8 @@ def test_history_deals_lines_once_and_unsorted(spark, data_dir):
     plan = _plan(jobs.listing_history(spark, f"{data_dir}/sf0.001"))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Sort" not in plan.split("Exchange hashpartitioning")[1]
+
+
+def test_newest_rows_of_a_month_stay_where_their_listing_lies(spark, data_dir):
+    plan = _plan(jobs.listing_month_latest(spark, f"{data_dir}/sf0.001"))
+    assert len(re.findall(r"Exchange hashpartitioning\(listing_id", plan)) == 1
