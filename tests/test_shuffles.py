@@ -25,3 +25,10 @@ def test_history_deals_lines_once_and_unsorted(spark, data_dir):
 def test_newest_rows_of_a_month_stay_where_their_listing_lies(spark, data_dir):
     plan = _plan(jobs.listing_month_latest(spark, f"{data_dir}/sf0.001"))
     assert len(re.findall(r"Exchange hashpartitioning\(listing_id", plan)) == 1
+
+
+def test_fact_rows_multiply_after_equal_ones_collapse(spark, tmp_path_factory):
+    folder = write_folder(spark, str(tmp_path_factory.mktemp("fact")), ROWS, [("10050", "Randwick")], [("Randwick", "Malabar")])
+    fact = jobs.fact_listing(spark, folder)
+    assert _plan(fact).index("Generate explode") < _plan(fact).index("HashAggregate(keys=[listing_id")
+    assert sorted((r.listing_id, r.property_id) for r in fact.collect()) == [("1", 1), ("1", 2), ("2", 1), ("2", 2)]
