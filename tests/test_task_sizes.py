@@ -28,3 +28,10 @@ def test_more_lines_are_dealt_into_more_tasks(spark, small_tasks):
     kept = raw.kept_listings(lines)
     assert kept.rdd.getNumPartitions() == 21
     assert kept.count() == 40 and kept.where("price = '999'").isEmpty()
+
+
+def test_repeated_keys_are_dealt_once_into_more_tasks(spark, small_tasks, capsys):
+    found = raw.duplicate_keys(spark.createDataFrame(listing_rows(LISTINGS), scrape_line_schema()))
+    assert [tuple(r) for r in found.collect()] == [("0", "2020-05-12", 2, 2, 1, "05_2020.csv")]
+    found.explain()
+    assert "hashpartitioning(listing_id" in (plan := capsys.readouterr().out) and ", 21), REPARTITION_BY_NUM" in plan
