@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.operators.arrivals import append_new_listing_keys, first_arrivals, read_stored, stage_listing_lines
+from lodgeflow.operators.arrivals import append_new_listing_keys, deal_by_key, first_arrivals, read_stored, stage_listing_lines
 from lodgeflow.plans.raw import FILE_ORDER, value_rules
 from lodgeflow.schemas import LISTING_COLUMNS, LISTING_KEY, MISSING
 
@@ -31,6 +31,7 @@ def load_with_quarantine(spark: SparkSession, lines: DataFrame, target: str, qua
     """
     judged = judge_lines(lines)
     readable = judged.where(F.size("unreadable") == 0).drop("unreadable")
+    readable = deal_by_key(readable, LISTING_KEY, lines.count())
     append_new_listing_keys(spark, first_arrivals(readable, LISTING_KEY, list(FILE_ORDER)), target)
 
     # A drop sent again under its name may hold other text on the same line.
