@@ -35,3 +35,12 @@ def test_repeated_keys_are_dealt_once_into_more_tasks(spark, small_tasks, capsys
     assert [tuple(r) for r in found.collect()] == [("0", "2020-05-12", 2, 2, 1, "05_2020.csv")]
     found.explain()
     assert "hashpartitioning(listing_id" in (plan := capsys.readouterr().out) and ", 21), REPARTITION_BY_NUM" in plan
+
+
+@pytest.mark.parametrize("mart", [jobs.mart_listing_neighbourhood, jobs.mart_listing_neighbourhood_corrected])
+def test_hosts_are_counted_without_copying_rows(spark, scratch, capsys, mart):
+    folder = write_folder(spark, f"{scratch}/in", LISTINGS, [("16550", "Randwick")], [("Randwick", "Malabar")])
+    found = mart(spark, folder)
+    assert {r.distinct_hosts for r in found.collect()} == {3}
+    found.explain()
+    assert "Expand" not in capsys.readouterr().out
