@@ -37,6 +37,12 @@ def test_repeated_keys_are_dealt_once_into_more_tasks(spark, small_tasks, capsys
     assert "hashpartitioning(listing_id" in (plan := capsys.readouterr().out) and ", 21), REPARTITION_BY_NUM" in plan
 
 
+def test_large_warehouse_has_more_buckets(spark, scratch, small_tasks):
+    folder = write_folder(spark, f"{scratch}/in", LISTINGS, [("16550", "Randwick")], [("Randwick", "Malabar")])
+    loads.refresh_warehouse(spark, jobs.Warehouse(spark, folder), f"{scratch}/out")
+    assert {r.buckets for r in spark.read.parquet(f"{scratch}/out/{loads.LAYOUT}").collect()} == {20}
+
+
 @pytest.mark.parametrize("mart", [jobs.mart_listing_neighbourhood, jobs.mart_listing_neighbourhood_corrected])
 def test_hosts_are_counted_without_copying_rows(spark, scratch, capsys, mart):
     folder = write_folder(spark, f"{scratch}/in", LISTINGS, [("16550", "Randwick")], [("Randwick", "Malabar")])
