@@ -1,5 +1,7 @@
 """Tasks keep their size when tables grow, and marts count hosts without copying rows."""
 
+import re
+
 import pytest
 
 from lodgeflow import jobs
@@ -50,3 +52,10 @@ def test_hosts_are_counted_without_copying_rows(spark, scratch, capsys, mart):
     assert {r.distinct_hosts for r in found.collect()} == {3}
     found.explain()
     assert "Expand" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("query", [jobs.fact_listing_corrected])
+def test_tasks_of_lines_are_not_merged(spark, scratch, small_tasks, capsys, query):
+    """Even if the session has more shuffle partitions than the lines need."""
+    query(spark, write_folder(spark, f"{scratch}/in", LISTINGS[:5], [("16550", "Randwick")], [("Randwick", "Malabar")])).explain()
+    assert set(re.findall(r"Exchange hashpartitioning\(listing_id#\d+, \d+\), (\w+)", capsys.readouterr().out)) == {"REPARTITION_BY_NUM"}
