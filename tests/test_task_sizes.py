@@ -59,3 +59,12 @@ def test_tasks_of_lines_are_not_merged(spark, scratch, small_tasks, capsys, quer
     """Even if the session has more shuffle partitions than the lines need."""
     query(spark, write_folder(spark, f"{scratch}/in", LISTINGS[:5], [("16550", "Randwick")], [("Randwick", "Malabar")])).explain()
     assert set(re.findall(r"Exchange hashpartitioning\(listing_id#\d+, \d+\), (\w+)", capsys.readouterr().out)) == {"REPARTITION_BY_NUM"}
+
+
+def test_subtotals_shuffle_no_copies_of_rows(spark, scratch, capsys):
+    folder = write_folder(spark, f"{scratch}/in", LISTINGS, [("16550", "Randwick")], [("Randwick", "Malabar")])
+    found = jobs.stays_with_subtotals(spark, folder)
+    assert {r.distinct_hosts for r in found.where("grouped_by in ('', 'room_type')").collect()} == {3}
+    found.explain()
+    after_copies = capsys.readouterr().out.split("Generate explode")[0]
+    assert "Exchange hashpartitioning(level" in after_copies and "Exchange hashpartitioning(host_id" not in after_copies
