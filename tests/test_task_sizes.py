@@ -68,3 +68,16 @@ def test_subtotals_shuffle_no_copies_of_rows(spark, scratch, capsys):
     found.explain()
     after_copies = capsys.readouterr().out.split("Generate explode")[0]
     assert "Exchange hashpartitioning(level" in after_copies and "Exchange hashpartitioning(host_id" not in after_copies
+
+
+@pytest.mark.parametrize("corrected", [False, True])
+def test_java_compiles_the_code_that_types_listings(spark, scratch, capsys, corrected):
+    """Java never compiles a method of more than 8000 bytes."""
+    codes = spark.createDataFrame([("16550", "Randwick")], "lga_code string, lga_name string")
+    layers.bronze_listings(raw.kept_listings(spark.createDataFrame(listing_rows(LISTINGS), scrape_line_schema()))).write.parquet(f"{scratch}/bronze")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan shows no code before it runs
+    try:
+        layers.silver_listings(spark.read.parquet(f"{scratch}/bronze"), codes, corrected=corrected, keep_date=corrected).explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert 0 < max(int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)) < 8000
