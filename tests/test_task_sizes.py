@@ -6,7 +6,7 @@ import pytest
 
 from lodgeflow import jobs
 from lodgeflow.operators import arrivals
-from lodgeflow.plans import loads, raw
+from lodgeflow.plans import layers, loads, raw, refresh
 from lodgeflow.schemas import scrape_line_schema
 from tiny import listing_rows, write_folder
 
@@ -81,3 +81,12 @@ def test_java_compiles_the_code_that_types_listings(spark, scratch, capsys, corr
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert 0 < max(int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)) < 8000
+
+
+def test_months_are_refreshed_from_tasks_of_bounded_size(spark, scratch, small_tasks, capsys):
+    w = jobs.Warehouse(spark, write_folder(spark, f"{scratch}/in", LISTINGS, [("16550", "Randwick")], [("Randwick", "Malabar")]))
+    w.kept.write.parquet(f"{scratch}/kept")
+    measures = refresh.neighbourhood_measures_for(spark.read.parquet(f"{scratch}/kept"), w.suburbs, w.area_codes)
+    assert sorted((r.month_year, r.total_listings, r.distinct_hosts) for r in measures.collect()) == [("05/2020", 20, 3), ("06/2020", 20, 3)]
+    measures.explain()
+    assert re.findall(r"Exchange hashpartitioning\(listing_id#\d+, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)[0] == "20"
