@@ -54,7 +54,13 @@ def test_hosts_are_counted_without_copying_rows(spark, scratch, capsys, mart):
     assert "Expand" not in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("query", [jobs.fact_listing_corrected])
+@pytest.mark.parametrize(
+    "query",
+    [
+        jobs.fact_listing_corrected,
+        jobs.incremental_load_listings,
+    ],
+)
 def test_tasks_of_lines_are_not_merged(spark, scratch, small_tasks, capsys, query):
     """Even if the session has more shuffle partitions than the lines need."""
     query(spark, write_folder(spark, f"{scratch}/in", LISTINGS[:5], [("16550", "Randwick")], [("Randwick", "Malabar")])).explain()
