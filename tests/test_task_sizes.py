@@ -61,6 +61,7 @@ def test_hosts_are_counted_without_copying_rows(spark, scratch, capsys, mart):
         jobs.incremental_load_listings,
         jobs.dim_listing_latest,
         jobs.dim_listing,
+        jobs.silver_listings,
     ],
 )
 def test_tasks_of_lines_are_not_merged(spark, scratch, small_tasks, capsys, query):
