@@ -63,6 +63,7 @@ def test_hosts_are_counted_without_copying_rows(spark, scratch, capsys, mart):
         jobs.dim_listing,
         jobs.silver_listings,
         jobs.silver_listings_corrected,
+        jobs.stays_in_top_areas_corrected,
     ],
 )
 def test_tasks_of_lines_are_not_merged(spark, scratch, small_tasks, capsys, query):
