@@ -65,6 +65,7 @@ def test_hosts_are_counted_without_copying_rows(spark, scratch, capsys, mart):
         jobs.silver_listings_corrected,
         jobs.stays_in_top_areas_corrected,
         jobs.mart_property_type,
+        jobs.validate_listing_values,
     ],
 )
 def test_tasks_of_lines_are_not_merged(spark, scratch, small_tasks, capsys, query):
