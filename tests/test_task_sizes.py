@@ -66,6 +66,7 @@ def test_hosts_are_counted_without_copying_rows(spark, scratch, capsys, mart):
         jobs.stays_in_top_areas_corrected,
         jobs.mart_property_type,
         jobs.validate_listing_values,
+        jobs.mart_host_neighbourhood,
     ],
 )
 def test_tasks_of_lines_are_not_merged(spark, scratch, small_tasks, capsys, query):
