@@ -8,6 +8,7 @@ from lodgeflow import jobs
 from lodgeflow.operators import arrivals
 from lodgeflow.plans import layers, loads, raw, refresh
 from lodgeflow.schemas import scrape_line_schema
+from lodgeflow.streaming import ingest
 from tiny import listing_rows, write_folder
 
 #: Made-up listings, each scraped on two dates, the first one twice.
@@ -104,3 +105,11 @@ def test_months_are_refreshed_from_tasks_of_bounded_size(spark, scratch, small_t
     assert sorted((r.month_year, r.total_listings, r.distinct_hosts) for r in measures.collect()) == [("05/2020", 20, 3), ("06/2020", 20, 3)]
     measures.explain()
     assert re.findall(r"Exchange hashpartitioning\(listing_id#\d+, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)[0] == "20"
+
+
+def test_ingested_lines_are_sorted_once(spark, capsys):
+    """Spark sorts each task's rows by month to write them, unless they lie in that order."""
+    kept = arrivals.with_scrape_month(ingest.kept_in_batch(spark.createDataFrame(listing_rows(LISTINGS), scrape_line_schema())))
+    assert not kept.schema[arrivals.MONTH_PARTITION].nullable and kept.count() == 40
+    kept.sortWithinPartitions(arrivals.MONTH_PARTITION).explain()
+    assert len(re.findall(r"\bSort \[", capsys.readouterr().out)) == 1
